@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from goldleaf.plans import gold as gold_plans
+from goldleaf.plans import integrity, quality, reports
 from goldleaf.plans import silver as silver_plans
 from goldleaf.plans.loads import ensure_layers, refresh_silver_table
 from goldleaf.settings import Layers, RunClock
@@ -99,3 +100,249 @@ def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh all silver tables and publish the sales fact view over both dimensions."""
     return _publish(spark, source_dir, "fact_sales")
+
+
+# --- quality checks -------------------------------------------------------------
+
+def _check(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    return quality.run_check(name, quality.Inputs(_silver(spark, source_dir)))
+
+
+def check_first_name_spaces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned first names that still begin with a space (empty after a correct load)."""
+    return _check(spark, source_dir, "check_first_name_spaces")
+
+
+def check_last_name_spaces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned last names that still begin with a space (empty after a correct load)."""
+    return _check(spark, source_dir, "check_last_name_spaces")
+
+
+def check_product_id(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw product ids occurring more than once, and the NULL id whenever present."""
+    return _check(spark, source_dir, "check_product_id")
+
+
+def check_product_name_spaces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw product names that begin with a space."""
+    return _check(spark, source_dir, "check_product_name_spaces")
+
+
+def check_product_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw product costs that are negative or missing."""
+    return _check(spark, source_dir, "check_product_cost")
+
+
+def profile_product_line(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct raw product line codes, ignoring case and trailing spaces."""
+    return _check(spark, source_dir, "profile_product_line")
+
+
+def check_product_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw product versions whose stated end precedes their start."""
+    return _check(spark, source_dir, "check_product_date_order")
+
+
+def check_order_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw order dates outside 19000101..20500101 (0 shown as NULL)."""
+    return _check(spark, source_dir, "check_order_date")
+
+
+def check_ship_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw ship dates outside 19000101..20500101 (0 shown as NULL)."""
+    return _check(spark, source_dir, "check_ship_date")
+
+
+def check_due_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw due dates outside 19000101..20500101 (0 shown as NULL)."""
+    return _check(spark, source_dir, "check_due_date")
+
+
+def check_sales_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw sales lines ordered after their due date, as raw integers."""
+    return _check(spark, source_dir, "check_sales_date_order")
+
+
+def check_sales_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw lines whose amount, quantity and price disagree, with repaired values."""
+    return _check(spark, source_dir, "check_sales_consistency")
+
+
+def check_birth_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct cleaned birth dates before 1924-01-01 or after the cut-off."""
+    return _check(spark, source_dir, "check_birth_date")
+
+
+def profile_gender(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct cleaned ERP gender values."""
+    return _check(spark, source_dir, "profile_gender")
+
+
+def profile_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct raw countries, ignoring case and trailing spaces, sorted."""
+    return _check(spark, source_dir, "profile_country")
+
+
+def check_category_spaces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category rows whose category, subcategory or maintenance flag begins with a space."""
+    return _check(spark, source_dir, "check_category_spaces")
+
+
+def profile_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct raw category names, ignoring case and trailing spaces."""
+    return _check(spark, source_dir, "profile_category")
+
+
+def profile_subcategory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct raw subcategory names, ignoring case and trailing spaces."""
+    return _check(spark, source_dir, "profile_subcategory")
+
+
+def profile_maintenance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct raw maintenance flags, ignoring case and trailing spaces."""
+    return _check(spark, source_dir, "profile_maintenance")
+
+
+def profile_gender_integration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct combinations of CRM gender, ERP gender and the dimension's gender."""
+    return _check(spark, source_dir, "profile_gender_integration")
+
+
+def check_current_product_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Short product keys repeated among current products after the category join."""
+    return _check(spark, source_dir, "check_current_product_key")
+
+
+def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All 21 checks, one summary row each with the number of rows it reports."""
+    return quality.quality_report(quality.Inputs(_silver(spark, source_dir)))
+
+
+# --- integrity checks ---------------------------------------------------------------
+
+def check_customer_id(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw customer ids registered more than once, and the NULL id whenever present."""
+    return integrity.check_customer_id(RawTables(spark, source_dir).customers)
+
+
+def orphan_sales_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales product numbers matching no current product, with line counts."""
+    return integrity.orphan_sales_products(_silver(spark, source_dir), _gold(spark, source_dir))
+
+
+def orphan_sales_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales customer ids matching no cleaned customer, with line counts."""
+    silver = _silver(spark, source_dir)
+    return integrity.orphan_sales_customers(silver.raw.sales, silver)
+
+
+def customers_missing_erp(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned customers without ERP demographics, location, or both."""
+    return integrity.customers_missing_erp(_silver(spark, source_dir))
+
+
+def orphan_erp_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned demographics rows of no cleaned customer."""
+    return integrity.orphan_erp_demographics(_silver(spark, source_dir))
+
+
+def orphan_erp_locations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned location rows of no cleaned customer."""
+    return integrity.orphan_erp_locations(_silver(spark, source_dir))
+
+
+def products_without_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current products whose category id matches no category."""
+    return integrity.products_without_category(_silver(spark, source_dir))
+
+
+def duplicate_erp_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer numbers repeated in cleaned demographics or locations."""
+    return integrity.duplicate_erp_keys(_silver(spark, source_dir))
+
+
+def fact_product_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product numbers current under several products, and the extra fact rows caused."""
+    silver = _silver(spark, source_dir)
+    return integrity.fact_product_fanout(silver, gold_plans.GoldTables(silver))
+
+
+def duplicate_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw sales lines received more than once."""
+    return integrity.duplicate_sales_lines(RawTables(spark, source_dir).sales)
+
+
+def check_impossible_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw yyyymmdd sales dates that name no calendar day."""
+    return integrity.check_impossible_dates(RawTables(spark, source_dir).sales)
+
+
+def gender_source_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers whose CRM and ERP genders are both stated and differ."""
+    return integrity.gender_source_conflicts(_silver(spark, source_dir))
+
+
+def layer_row_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw versus cleaned row counts per source table."""
+    return integrity.layer_row_reconciliation(_silver(spark, source_dir))
+
+
+# --- reports ----------------------------------------------------------------------------
+
+def sales_by_category_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales totals per product category and order year."""
+    silver = _silver(spark, source_dir)
+    return reports.sales_by_category_year(silver, gold_plans.GoldTables(silver))
+
+
+def sales_by_country_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales totals per customer country and order year."""
+    silver = _silver(spark, source_dir)
+    return reports.sales_by_country_year(silver, gold_plans.GoldTables(silver))
+
+
+def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten best-selling current products of each category."""
+    silver = _silver(spark, source_dir)
+    return reports.top_products_per_category(silver, gold_plans.GoldTables(silver))
+
+
+def customer_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, lines, amount and first and last order date per customer."""
+    return reports.customer_order_summary(_silver(spark, source_dir))
+
+
+def sales_with_product_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each sales line with the product version valid on its order date."""
+    return reports.sales_with_product_version(_silver(spark, source_dir))
+
+
+def column_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing and blank values per column of the six raw tables."""
+    return reports.column_null_profile(RawTables(spark, source_dir))
+
+
+def approx_distinct_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct values per column of the six raw tables."""
+    return reports.approx_distinct_profile(RawTables(spark, source_dir))
+
+
+def sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly orders, lines, units and amount."""
+    return reports.sales_by_month(_silver(spark, source_dir))
+
+
+def shipping_lead_time_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order-to-shipment days per order month."""
+    return reports.shipping_lead_time_by_month(_silver(spark, source_dir))
+
+
+def product_count_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current catalog size and average cost per category and subcategory."""
+    return reports.product_count_by_category(_gold(spark, source_dir))
+
+
+def approx_sales_quantiles_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, p90 and p99 line amount per category."""
+    silver = _silver(spark, source_dir)
+    return reports.approx_sales_quantiles_by_category(silver, gold_plans.GoldTables(silver))
