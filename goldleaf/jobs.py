@@ -15,10 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from goldleaf.plans import gold as gold_plans
-from goldleaf.plans import integrity, quality, reports
+from goldleaf.plans import integrity, loads, quality, reports
 from goldleaf.plans import silver as silver_plans
 from goldleaf.plans.loads import ensure_layers, refresh_silver_table
 from goldleaf.settings import Layers, RunClock
+from goldleaf.sources import csv_lines
 from goldleaf.sources.raw import RawTables
 
 
@@ -346,3 +347,43 @@ def approx_sales_quantiles_by_category(spark: SparkSession, source_dir: str) ->
     """Approximate median, p90 and p99 line amount per category."""
     silver = _silver(spark, source_dir)
     return reports.approx_sales_quantiles_by_category(silver, gold_plans.GoldTables(silver))
+
+
+# --- loads ------------------------------------------------------------------------
+
+LANDED_LINES = "source_csv_lines"
+
+
+def _landed(spark: SparkSession, source_dir: str) -> DataFrame:
+    return spark.read.schema(csv_lines.LINES_DDL).parquet(f"{source_dir.rstrip('/')}/{LANDED_LINES}.parquet")
+
+
+def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parse all landed CSV files into the bronze tables; one log row per file.
+
+    Raises ``LoadError`` (after writing the log and quarantine) when a file
+    has too many rejected lines.
+    """
+    return loads.load_bronze(spark, _landed(spark, source_dir))
+
+
+def load_bronze_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed data lines that cannot become typed raw rows, with the reason."""
+    return csv_lines.rejected_lines(csv_lines.stage_lines(_landed(spark, source_dir)))
+
+
+def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh the six silver tables from the raw extracts; one log row per table."""
+    return loads.load_silver(spark, RawTables(spark, source_dir))
+
+
+def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh silver from the raw extracts, publish the gold views, count their rows."""
+    layers = ensure_layers(spark)
+    loads.load_silver(spark, RawTables(spark, source_dir), layers=layers)
+    return loads.publish_gold(spark, layers)
+
+
+def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed files to bronze, silver, gold and the quality report; row counts per table."""
+    return loads.warehouse_refresh(spark, _landed(spark, source_dir))

@@ -1,8 +1,11 @@
-"""Layer loads: refresh silver tables and publish gold views, with a load log.
-
-Loads run table by table in a fixed order. Each write is a full refresh whose
-row count is observed during the write. The first failure is logged and then
-raised; tables after it are not attempted.
+"""Layer loads: landed files to bronze, bronze to silver, silver to gold.
+
+Loads run table by table in a fixed order. Every write is a full refresh
+whose row count is observed during the write (no second pass). The first
+failure is logged and then raised; tables after it are not attempted.
+Inputs are validated before any table is overwritten, so a failed bronze load
+leaves the previous bronze tables in place; a rerun from the start after any
+stop yields the same tables as an uninterrupted run.
 """
 
 from __future__ import annotations
@@ -10,59 +13,108 @@ from __future__ import annotations
 import time
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from goldleaf.plans.gold import publish_gold_views
-from goldleaf.plans.silver import SILVER_BUILDS, SilverTables
-from goldleaf.schemas import SILVER_DDL, SOURCE_TABLES
+from goldleaf.plans import quality
+from goldleaf.plans.gold import GOLD_VIEWS, publish_gold_views
+from goldleaf.plans.silver import SILVER_BUILDS, StoredSilver
+from goldleaf.schemas import BRONZE_DDL, SILVER_DDL, SOURCE_TABLES
 from goldleaf.settings import Layers, RunClock
+from goldleaf.sources import csv_lines
 from goldleaf.sources.catalog import create_layers, full_refresh
+from goldleaf.sources.raw import CatalogTables, TableSet
 
 SILVER_LOG_DDL = "table_name STRING, rows_in BIGINT, rows_out BIGINT, status STRING, message STRING"
 GOLD_LOG_DDL = "view_name STRING, row_count BIGINT"
+REFRESH_DDL = "layer STRING, table_name STRING, row_count BIGINT"
+LOAD_LOG_TABLE = "load_log"
+REJECTS_TABLE = "load_rejects"
+QUALITY_TABLE = "quality_report"
 
 
 class LoadError(RuntimeError):
-    """A layer load stopped; ``log`` holds the rows logged up to the failure."""
+    """A layer load stopped; ``log`` holds what was logged up to the failure."""
 
-    def __init__(self, message: str, log: list[tuple]):
+    def __init__(self, message: str, log=None):
         super().__init__(message)
         self.log = log
 
 
+def ensure_layers(spark: SparkSession, layers: Layers | None = None) -> Layers:
+    """Create the layer databases and empty typed tables that do not exist yet."""
+    return create_layers(spark, layers or Layers.from_session(spark), reset=False)
+
+
+# --- bronze ---------------------------------------------------------------------
+
+def load_bronze(spark: SparkSession, lines: DataFrame, layers: Layers | None = None) -> DataFrame:
+    """Parse landed CSV lines into the six bronze tables; return the per-file log.
+
+    Writes ``{bronze}.load_log`` and the quarantine ``{bronze}.load_rejects``
+    first. When any file has more rejected lines than allowed, the load stops
+    there (raising ``LoadError``) and the bronze tables keep their previous
+    contents. Otherwise each bronze table is replaced by the loaded rows of
+    all its files.
+
+    The classified lines are persisted for the eight writes that read them;
+    a lost executor's blocks are recomputed from the landed lines.
+    """
+    layers = ensure_layers(spark, layers)
+    staged = csv_lines.stage_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        log_table = f"{layers.bronze}.{LOAD_LOG_TABLE}"
+        full_refresh(csv_lines.file_log(staged), log_table, csv_lines.LOG_DDL)
+        full_refresh(csv_lines.rejected_lines(staged), f"{layers.bronze}.{REJECTS_TABLE}",
+                     csv_lines.REJECTS_DDL)
+        log = spark.table(log_table)
+        failed = [r.file_path for r in log.where(F.col("status") == "failed").select("file_path").limit(20).collect()]
+        if failed:
+            raise LoadError(f"bronze load failed: too many rejected lines in {', '.join(failed)}", log)
+        for table in BRONZE_DDL:
+            full_refresh(csv_lines.loaded_rows(staged, table), f"{layers.bronze}.{table}", BRONZE_DDL[table],
+                         check_width=True)
+    finally:
+        staged.unpersist()
+    return log
+
+
+# --- silver ---------------------------------------------------------------------
+
 def refresh_silver_table(spark: SparkSession, name: str, df: DataFrame, layers: Layers | None = None) -> int:
     """Full refresh of ``{silver}.{name}``; returns the rows written."""
     layers = layers or Layers.from_session(spark)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {layers.silver}")
-    return full_refresh(df, f"{layers.silver}.{name}", SILVER_DDL[name])
+    return full_refresh(df, f"{layers.silver}.{name}", SILVER_DDL[name], check_width=True)
 
 
-def load_silver(spark: SparkSession, raw, clock: RunClock | None = None, layers: Layers | None = None,
-                tables: Iterable[str] = SOURCE_TABLES, raise_on_error: bool = True) -> DataFrame:
+def load_silver(spark: SparkSession, raw: TableSet, clock: RunClock | None = None, layers: Layers | None = None,
+                tables: Iterable[str] = SOURCE_TABLES) -> DataFrame:
     """Refresh the silver tables from ``raw`` in load order; return the load log.
 
-    ``raw`` is any object with ``table(name) -> DataFrame`` (raw extract
-    folder or bronze tables). Log columns: table_name, rows_in, rows_out,
-    status, message. ``seconds`` per table is kept in the returned
-    DataFrame's ``timings`` attribute rather than in the log rows, so the log
-    itself is reproducible.
+    Log columns: table_name, rows_in, rows_out, status, message. Input and
+    output rows are both observed during the one write job per table. On the
+    first failure that table is logged as ``failed`` with its message and
+    ``LoadError`` is raised carrying the log; later tables are not attempted.
+    Seconds per table are in the returned DataFrame's ``timings`` attribute,
+    kept out of the rows so that the log is reproducible.
     """
     layers = layers or Layers.from_session(spark)
     clock = clock or RunClock.from_session(spark)
-    silver = SilverTables(raw, clock)
     log: list[tuple] = []
     timings: dict[str, float] = {}
     for name in tables:
         started = time.perf_counter()
-        rows_in = None
+        seen = Observation()
         try:
-            rows_in = raw.table(name).count()
-            rows_out = refresh_silver_table(spark, name, silver.table(name), layers)
-        except Exception as exc:  # logged, then raised below
-            log.append((name, rows_in, None, "failed", str(exc).splitlines()[0][:1000]))
-            if raise_on_error:
-                raise LoadError(f"silver load failed at {name}", log) from exc
-            break
+            source = raw.table(name).observe(seen, F.count(F.lit(1)).alias("rows"))
+            rows_out = refresh_silver_table(spark, name, SILVER_BUILDS[name](source, clock), layers)
+            rows_in = int(seen.get["rows"])
+        except Exception as exc:
+            log.append((name, None, None, "failed", str(exc).strip().splitlines()[0][:1000]))
+            raise LoadError(f"silver load failed at {name}",
+                            spark.createDataFrame(log, SILVER_LOG_DDL)) from exc
         timings[name] = time.perf_counter() - started
         log.append((name, rows_in, rows_out, "loaded", None))
     result = spark.createDataFrame(log, SILVER_LOG_DDL)
@@ -70,16 +122,7 @@ def load_silver(spark: SparkSession, raw, clock: RunClock | None = None, layers:
     return result
 
 
-class CatalogTables:
-    """Tables of one catalog database, with the ``table(name)`` accessor of ``RawTables``."""
-
-    def __init__(self, spark: SparkSession, database: str):
-        self.spark = spark
-        self.database = database
-
-    def table(self, name: str) -> DataFrame:
-        return self.spark.table(f"{self.database}.{name}")
-
+# --- gold -------------------------------------------------------------------------
 
 def publish_gold(spark: SparkSession, layers: Layers | None = None) -> DataFrame:
     """Publish the three gold views over the silver tables and count their rows."""
@@ -89,17 +132,41 @@ def publish_gold(spark: SparkSession, layers: Layers | None = None) -> DataFrame
     return spark.createDataFrame(rows, GOLD_LOG_DDL)
 
 
-def ensure_layers(spark: SparkSession, layers: Layers | None = None) -> Layers:
-    """Create the layer databases and empty typed tables that do not exist yet."""
-    return create_layers(spark, layers or Layers.from_session(spark), reset=False)
+# --- whole refresh ----------------------------------------------------------------
+
+def warehouse_refresh(spark: SparkSession, lines: DataFrame, clock: RunClock | None = None,
+                      layers: Layers | None = None) -> DataFrame:
+    """Create missing layers, load bronze from landed lines, load silver, publish gold,
+    write the quality report; return row counts per layer and table.
+
+    Any failure stops the run after it is logged. Every step is a full
+    refresh, so rerunning from the start after a stop gives the same tables.
+    """
+    layers = ensure_layers(spark, layers)
+    clock = clock or RunClock.from_session(spark)
+    bronze_log = load_bronze(spark, lines, layers)
+    bronze = CatalogTables(spark, layers.bronze)
+    silver_log = load_silver(spark, bronze, clock, layers)
+    gold_log = publish_gold(spark, layers)
+    stored = StoredSilver(spark, layers.silver, bronze, clock)
+    report = quality.quality_report(quality.Inputs(stored))
+    full_refresh(report, f"{layers.gold}.{QUALITY_TABLE}", quality.REPORT_DDL)
+
+    bronze_counts = {r.table_name: r.n for r in bronze_log.groupBy("table_name")
+                     .agg(F.sum("rows_loaded").alias("n")).collect()}
+    rows = [("bronze", t, int(bronze_counts.get(t) or 0)) for t in SOURCE_TABLES]
+    rows += [("silver", r.table_name, r.rows_out) for r in silver_log.collect()]
+    rows += [("gold", r.view_name, r.row_count) for r in gold_log.collect()]
+    return spark.createDataFrame(rows, REFRESH_DDL)
 
 
 __all__ = [
-    "CatalogTables",
+    "GOLD_VIEWS",
     "LoadError",
-    "SILVER_BUILDS",
     "ensure_layers",
+    "load_bronze",
     "load_silver",
     "publish_gold",
     "refresh_silver_table",
+    "warehouse_refresh",
 ]

@@ -33,6 +33,7 @@ from goldleaf.functions import (
 )
 from goldleaf.operators import derive_validity_end, latest_per_key
 from goldleaf.sources.catalog import audit_stamp
+from goldleaf.sources.raw import CatalogTables, TableSet
 from goldleaf.settings import RunClock
 
 CUSTOMER_TIE_BREAK = ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")
@@ -150,10 +151,10 @@ SILVER_BUILDS = {
 }
 
 
-class SilverTables:
-    """Lazy silver DataFrames over one set of raw tables and one clock."""
+class SilverTables(TableSet):
+    """Lazy silver DataFrames built from a raw table set with one clock."""
 
-    def __init__(self, raw, clock: RunClock | None = None):
+    def __init__(self, raw: TableSet, clock: RunClock | None = None):
         self.raw = raw
         self.clock = _clock(clock)
         self._cache: dict[str, DataFrame] = {}
@@ -163,26 +164,11 @@ class SilverTables:
             self._cache[name] = SILVER_BUILDS[name](self.raw.table(name), self.clock)
         return self._cache[name]
 
-    @property
-    def customers(self) -> DataFrame:
-        return self.table("crm_cust_info")
 
-    @property
-    def products(self) -> DataFrame:
-        return self.table("crm_prd_info")
+class StoredSilver(CatalogTables):
+    """Silver tables already written to the catalog, with the raw set they came from."""
 
-    @property
-    def sales(self) -> DataFrame:
-        return self.table("crm_sales_details")
-
-    @property
-    def demographics(self) -> DataFrame:
-        return self.table("erp_cust_az12")
-
-    @property
-    def locations(self) -> DataFrame:
-        return self.table("erp_loc_a101")
-
-    @property
-    def categories(self) -> DataFrame:
-        return self.table("erp_px_cat_g1v2")
+    def __init__(self, spark, database: str, raw: TableSet, clock: RunClock | None = None):
+        super().__init__(spark, database)
+        self.raw = raw
+        self.clock = _clock(clock)

@@ -41,14 +41,32 @@ def reference_sql(name: str) -> str:
     body = _text(name)
     if not order:
         return body
-    ctes = ",\n".join(f"{n} AS (\n{_strip(_text(n))}\n)" for n in order)
+    ctes = ",\n".join(f"{_cte_name(n)} AS (\n{_strip(_text(n))}\n)" for n in order)
     return f"WITH {ctes}\n{_strip(body)}"
 
 
+def _cte_name(name: str) -> str:
+    """Name a file's CTE takes: its ``-- as:`` line, else the file name.
+
+    A file may stand in for a raw table this way (typed rows parsed from
+    landed lines under the raw table's own name), so the SQL built on the raw
+    tables applies to it unchanged.
+    """
+    for line in _text(name).splitlines():
+        if line.startswith("-- as:"):
+            return line[len("-- as:"):].strip()
+    return name
+
+
 def _strip(text: str) -> str:
     return "\n".join(line for line in text.splitlines() if not line.startswith("--")).strip().rstrip(";")
 
 
 def available() -> list[str]:
-    """Names of all queries with a reference SQL file."""
-    return sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql"))
+    """Names of all queries with a reference SQL file (building blocks excluded)."""
+    names = sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql"))
+    return [n for n in names if n not in BUILDING_BLOCKS and not n.startswith("landed_")]
+
+
+# Files that only serve as common table expressions of other files.
+BUILDING_BLOCKS = {"staged_lines"}

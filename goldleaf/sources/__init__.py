@@ -1,6 +1,6 @@
 """Reading raw extracts and landed files; writing and publishing layer tables."""
 
-from goldleaf.sources.raw import RawTables, read_raw
+from goldleaf.sources.raw import CatalogTables, RawTables, TableSet, read_raw
 from goldleaf.sources.catalog import (
     audit_stamp,
     conform_schema,
@@ -11,6 +11,8 @@ from goldleaf.sources.catalog import (
 )
 
 __all__ = [
+    "CatalogTables",
+    "TableSet",
     "RawTables",
     "audit_stamp",
     "conform_schema",

@@ -54,16 +54,18 @@ def audit_stamp(df: DataFrame, loaded_at: dt.datetime, column: str = "dwh_create
     return df.withColumn(column, F.lit(loaded_at).cast("timestamp_ntz"))
 
 
-def full_refresh(df: DataFrame, table: str, ddl: str | None = None) -> int:
+def full_refresh(df: DataFrame, table: str, ddl: str | None = None, check_width: bool = False) -> int:
     """Replace the contents of ``table`` with ``df`` and return the rows written.
 
     The row count is observed while writing (no second pass over the data).
-    When ``ddl`` is given the table is created first if it does not exist.
+    When ``ddl`` is given the table is created first if it does not exist and
+    rows are conformed to it; ``check_width`` also enforces the text width of
+    layer tables.
     """
     spark = df.sparkSession
     if ddl is not None:
         spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl}) USING parquet")
-        df = conform_schema(df, schema_of(ddl))
+        df = conform_schema(df, schema_of(ddl), check_width=check_width)
     observation = Observation()
     observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
     if spark.catalog.tableExists(table):

@@ -7,8 +7,6 @@ pushed into the Parquet reader.
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 
 from goldleaf.schemas import BRONZE_DDL, bronze_schema
@@ -19,38 +17,56 @@ def read_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(bronze_schema(table)).parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
-class RawTables:
-    """The six raw source tables of one extract folder, read lazily."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
+class TableSet:
+    """The six source entities under one layer; subclasses define ``table``."""
 
     def table(self, name: str) -> DataFrame:
-        if name not in BRONZE_DDL:
-            raise KeyError(f"unknown raw table {name!r}")
-        return read_raw(self.spark, self.folder, name)
+        raise NotImplementedError
 
-    @cached_property
+    @property
     def customers(self) -> DataFrame:
         return self.table("crm_cust_info")
 
-    @cached_property
+    @property
     def products(self) -> DataFrame:
         return self.table("crm_prd_info")
 
-    @cached_property
+    @property
     def sales(self) -> DataFrame:
         return self.table("crm_sales_details")
 
-    @cached_property
+    @property
     def demographics(self) -> DataFrame:
         return self.table("erp_cust_az12")
 
-    @cached_property
+    @property
     def locations(self) -> DataFrame:
         return self.table("erp_loc_a101")
 
-    @cached_property
+    @property
     def categories(self) -> DataFrame:
         return self.table("erp_px_cat_g1v2")
+
+
+class RawTables(TableSet):
+    """The six raw source tables of one extract folder, read lazily."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+
+    def table(self, name: str) -> DataFrame:
+        if name not in BRONZE_DDL:
+            raise KeyError(f"unknown raw table {name!r}")
+        return read_raw(self.spark, self.folder, name)
+
+
+class CatalogTables(TableSet):
+    """The six tables of one catalog database (a stored bronze or silver layer)."""
+
+    def __init__(self, spark: SparkSession, database: str):
+        self.spark = spark
+        self.database = database
+
+    def table(self, name: str) -> DataFrame:
+        return self.spark.table(f"{self.database}.{name}")
