@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from goldleaf import streaming
 from goldleaf.plans import gold as gold_plans
 from goldleaf.plans import integrity, loads, quality, reports
 from goldleaf.plans import silver as silver_plans
@@ -387,3 +388,15 @@ def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
 def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Landed files to bronze, silver, gold and the quality report; row counts per table."""
     return loads.warehouse_refresh(spark, _landed(spark, source_dir))
+
+
+# --- streaming --------------------------------------------------------------------
+
+def incremental_sales_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream arriving raw sales lines, cleaned, into the cleaned sales table; return it."""
+    return streaming.incremental_sales_load(spark, source_dir)
+
+
+def customer_upsert_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream arriving registrations into the cleaned customer table by id; return it."""
+    return streaming.customer_upsert_stream(spark, source_dir)
