@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import IntegerType, LongType, StringType
 
 
 def _unpivot(wide: DataFrame, table: str, columns: list[str], fields: list[str]) -> DataFrame:
@@ -42,14 +42,29 @@ def null_profile(df: DataFrame, table: str) -> DataFrame:
         "table_name", "column_name", "row_count", "nulls", "blanks")
 
 
-def approx_distinct_profile(df: DataFrame, table: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated number of distinct non-NULL values per column (HyperLogLog++).
+# Sketch size for distinct estimates: 2**14 buckets give a relative standard
+# error near 0.8%, so estimates stay within 5% with a wide margin, in about
+# 8 KiB per column per task whatever the table's size.
+HLL_LG_K = 14
+_SKETCHABLE = (IntegerType, LongType, StringType)
 
-    ``rsd`` is the relative standard deviation of the sketch; 0.01 keeps the
-    estimate within 5% with a wide margin, at about 16 KiB of state per column
-    per task, independent of the table's size.
+
+def approx_distinct_profile(df: DataFrame, table: str, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Estimated number of distinct non-NULL values per column (HLL sketches).
+
+    Each column is summarised by a mergeable HyperLogLog sketch: tasks build
+    sketches over their rows and only the sketches are shuffled and merged.
+    Columns of other types are sketched through their text form, which keeps
+    distinct values distinct.
     """
-    aggs = [F.approx_count_distinct(c, rsd).cast("double").alias(f"distinct_estimate__{c}") for c in df.columns]
+    aggs = []
+    for field in df.schema.fields:
+        c = F.col(field.name)
+        if not isinstance(field.dataType, _SKETCHABLE):
+            c = c.cast("string")
+        aggs.append(F.hll_sketch_agg(c, lg_k).alias(f"sketch__{field.name}"))
     wide = df.agg(*aggs)
-    return _unpivot(wide, table, df.columns, ["distinct_estimate"]).select(
+    estimates = wide.select(*[F.hll_sketch_estimate(f"sketch__{c}").cast("double").alias(f"distinct_estimate__{c}")
+                              for c in df.columns])
+    return _unpivot(estimates, table, df.columns, ["distinct_estimate"]).select(
         "table_name", "column_name", "distinct_estimate")
