@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType
+from pyspark.sql.types import StringType
 
 
 def _unpivot(wide: DataFrame, table: str, columns: list[str], fields: list[str]) -> DataFrame:
@@ -46,7 +46,6 @@ def null_profile(df: DataFrame, table: str) -> DataFrame:
 # error near 0.8%, so estimates stay within 5% with a wide margin, in about
 # 8 KiB per column per task whatever the table's size.
 HLL_LG_K = 14
-_SKETCHABLE = (IntegerType, LongType, StringType)
 
 
 def approx_distinct_profile(df: DataFrame, table: str, lg_k: int = HLL_LG_K) -> DataFrame:
@@ -54,15 +53,13 @@ def approx_distinct_profile(df: DataFrame, table: str, lg_k: int = HLL_LG_K) ->
 
     Each column is summarised by a mergeable HyperLogLog sketch: tasks build
     sketches over their rows and only the sketches are shuffled and merged.
-    Columns of other types are sketched through their text form, which keeps
-    distinct values distinct.
+    Values enter the sketch as their 64-bit hash, which works for every type
+    and keeps the empty string a value of its own; NULLs stay out.
     """
     aggs = []
-    for field in df.schema.fields:
-        c = F.col(field.name)
-        if not isinstance(field.dataType, _SKETCHABLE):
-            c = c.cast("string")
-        aggs.append(F.hll_sketch_agg(c, lg_k).alias(f"sketch__{field.name}"))
+    for name in df.columns:
+        c = F.col(name)
+        aggs.append(F.hll_sketch_agg(F.when(c.isNotNull(), F.xxhash64(c)), lg_k).alias(f"sketch__{name}"))
     wide = df.agg(*aggs)
     estimates = wide.select(*[F.hll_sketch_estimate(f"sketch__{c}").cast("double").alias(f"distinct_estimate__{c}")
                               for c in df.columns])
