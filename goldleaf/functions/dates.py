@@ -9,11 +9,28 @@ from pyspark.sql import functions as F
 
 from goldleaf.functions.text import ColumnOrName, _col
 
-YYYYMMDD = "yyyyMMdd"
+# Smallest and largest eight-digit integers that can spell a yyyymmdd date.
+_FIRST_YYYYMMDD = 10000101
+_LAST_YYYYMMDD = 99991231
 
 
 def _eight_chars(c: Column) -> Column:
-    return F.length(c.cast("string")) == 8
+    """Decimal text (sign included) is eight characters long."""
+    return c.between(10_000_000, 99_999_999) | c.between(-9_999_999, -1_000_000)
+
+
+def _yyyymmdd(c: Column) -> Column:
+    """The calendar day an integer yyyymmdd names, or NULL when it names none.
+
+    Computed with integer arithmetic rather than by formatting and parsing
+    text: the month must be 1 to 12 and the day must exist in that month.
+    """
+    year = F.floor(c / 10000).cast("int")
+    month = (F.floor(c / 100) % 100).cast("int")
+    day = (c % 100).cast("int")
+    shape = c.between(_FIRST_YYYYMMDD, _LAST_YYYYMMDD) & month.between(1, 12) & (day >= 1)
+    month_length = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    return F.when(shape, F.when(day <= month_length, F.make_date(year, month, day)))
 
 
 def int_to_date(c: ColumnOrName) -> Column:
@@ -23,14 +40,13 @@ def int_to_date(c: ColumnOrName) -> Column:
     characters long give NULL; so does an eight-character value that names no
     calendar day (``20230230``, negatives). No range limit applies.
     """
-    c = _col(c)
-    return F.when((c != 0) & _eight_chars(c), F.try_to_date(c.cast("string"), YYYYMMDD))
+    return _yyyymmdd(_col(c))
 
 
 def impossible_yyyymmdd(c: ColumnOrName) -> Column:
     """True for a non-NULL eight-character value that is no real date."""
     c = _col(c)
-    return c.isNotNull() & _eight_chars(c) & F.try_to_date(c.cast("string"), YYYYMMDD).isNull()
+    return c.isNotNull() & _eight_chars(c) & _yyyymmdd(c).isNull()
 
 
 def outside_int_range(c: ColumnOrName, low: int = 19000101, high: int = 20500101) -> Column:

@@ -19,16 +19,12 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str | None = None, app_name: str = "goldleaf", **conf: str) -> SparkSession:
-    """Create or reuse a session with the warehouse defaults plus ``conf``.
-
-    Keys in ``conf`` use underscores for dots, e.g.
-    ``spark_sql_shuffle_partitions="64"``, or pass a dict via ``**{"a.b": v}``.
-    """
+def build_session(master: str | None = None, app_name: str = "goldleaf",
+                  conf: dict[str, str] | None = None) -> SparkSession:
+    """Create or reuse a session with the warehouse defaults, overridden by ``conf``."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **{k.replace("_", ".") if "." not in k else k: v
-                                          for k, v in conf.items()}}.items():
+    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
