@@ -1,7 +1,12 @@
 """Reusable DataFrame operators. Each takes and returns DataFrames and is lazy."""
 
 from goldleaf.operators.dedup import latest_per_key
-from goldleaf.operators.history import current_versions, derive_validity_end, valid_version_join
+from goldleaf.operators.history import (
+    current_versions,
+    derive_validity_end,
+    valid_version_join,
+    with_next_value,
+)
 from goldleaf.operators.enrich import enrich, has_match, without_match
 from goldleaf.operators.grouping import distinct_folded, duplicate_keys, sort_report
 from goldleaf.operators.topk import top_n_per_group
@@ -20,5 +25,6 @@ __all__ = [
     "sort_report",
     "top_n_per_group",
     "valid_version_join",
+    "with_next_value",
     "without_match",
 ]

@@ -14,7 +14,7 @@ import time
 from collections.abc import Iterable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goldleaf.plans import quality
@@ -93,8 +93,9 @@ def load_silver(spark: SparkSession, raw: TableSet, clock: RunClock | None = Non
                 tables: Iterable[str] = SOURCE_TABLES) -> DataFrame:
     """Refresh the silver tables from ``raw`` in load order; return the load log.
 
-    Log columns: table_name, rows_in, rows_out, status, message. Input and
-    output rows are both observed during the one write job per table. On the
+    Log columns: table_name, rows_in, rows_out, status, message. Output rows
+    are observed during the write; input rows are a count of the source
+    table (answered from Parquet footers). On the
     first failure that table is logged as ``failed`` with its message and
     ``LoadError`` is raised carrying the log; later tables are not attempted.
     Seconds per table are in the returned DataFrame's ``timings`` attribute,
@@ -106,11 +107,10 @@ def load_silver(spark: SparkSession, raw: TableSet, clock: RunClock | None = Non
     timings: dict[str, float] = {}
     for name in tables:
         started = time.perf_counter()
-        seen = Observation()
         try:
-            source = raw.table(name).observe(seen, F.count(F.lit(1)).alias("rows"))
+            source = raw.table(name)
+            rows_in = source.count()
             rows_out = refresh_silver_table(spark, name, SILVER_BUILDS[name](source, clock), layers)
-            rows_in = int(seen.get["rows"])
         except Exception as exc:
             log.append((name, None, None, "failed", str(exc).strip().splitlines()[0][:1000]))
             raise LoadError(f"silver load failed at {name}",

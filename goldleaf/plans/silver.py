@@ -31,13 +31,14 @@ from goldleaf.functions import (
     timestamp_to_date,
     trim_spaces,
 )
-from goldleaf.operators import derive_validity_end, latest_per_key
+from goldleaf.operators import latest_per_key, with_next_value
 from goldleaf.sources.catalog import audit_stamp
 from goldleaf.sources.raw import CatalogTables, TableSet
 from goldleaf.settings import RunClock
 
 CUSTOMER_TIE_BREAK = ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")
 PRODUCT_TIE_BREAK = ("prd_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_end_dt")
+NEXT_START = "__next_start"
 
 
 def _clock(clock: RunClock | None) -> RunClock:
@@ -76,13 +77,17 @@ def silver_customers(raw: DataFrame, clock: RunClock | None = None) -> DataFrame
 def silver_products(raw: DataFrame, clock: RunClock | None = None) -> DataFrame:
     """Split the key, fill cost, decode the line and rebuild validity dates.
 
-    All derived columns come from one ``select`` over the raw columns: the
-    history is partitioned by the raw, unsplit key (folded), never by the
-    shortened key that replaces it. Every row is kept.
+    A version ends where the next version of the same raw, unsplit key
+    (folded) starts; the source's own end date is discarded. The history is
+    computed from the raw columns before the key is shortened, so versions of
+    different products that share a short key never merge. Every row is kept.
+    The next start is found without gathering one key's versions in a single
+    task (see ``with_next_value``).
     """
     start = F.col("prd_start_dt")
     order = [start.asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in PRODUCT_TIE_BREAK]
-    cleaned = raw.select(
+    history = with_next_value(raw, fold("prd_key"), order, "prd_start_dt", NEXT_START)
+    cleaned = history.select(
         "prd_id",
         derive_category_id("prd_key").alias("cat_id"),
         derive_product_key("prd_key").alias("prd_key"),
@@ -90,7 +95,7 @@ def silver_products(raw: DataFrame, clock: RunClock | None = None) -> DataFrame:
         fill_default("prd_cost", 0).alias("prd_cost"),
         decode_product_line("prd_line").alias("prd_line"),
         timestamp_to_date(start).alias("prd_start_dt"),
-        timestamp_to_date(derive_validity_end(start, [fold("prd_key")], order)).alias("prd_end_dt"),
+        timestamp_to_date(NEXT_START).alias("prd_end_dt"),
     )
     return audit_stamp(cleaned, _clock(clock).loaded_at)
 

@@ -50,3 +50,19 @@ def test_sales_reports_aggregate_before_joining(spark, data_dir):
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
     join_at = optimized.find("Join LeftOuter")
     assert join_at > 0 and "Aggregate" in optimized[join_at:]
+
+
+def test_next_value_matches_plain_window_with_a_hot_key(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from goldleaf.operators import with_next_value
+
+    # Made-up versions: one key holds most rows, NULL keys and NULL values included.
+    rows = [("HOT", i, i % 7 if i % 5 else None) for i in range(400)]
+    rows += [(None, i, i) for i in range(30)] + [("a", 1, 5), ("a", 1, 5), ("b", 2, None), ("c", 3, 1)]
+    df = spark.createDataFrame(rows, "k STRING, o INT, v INT")
+    order = [F.col("o").asc_nulls_first(), F.col("v").asc_nulls_first()]
+    fast = with_next_value(df, F.col("k"), order, "v", "nxt", chunks=7)
+    plain = df.withColumn("nxt", F.lead("v").over(Window.partitionBy("k").orderBy(*order)))
+    assert sorted(map(tuple, fast.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
