@@ -400,3 +400,22 @@ def incremental_sales_load(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_upsert_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream arriving registrations into the cleaned customer table by id; return it."""
     return streaming.customer_upsert_stream(spark, source_dir)
+
+
+# --- further reports over the star schema -----------------------------------------
+
+def sales_by_age_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales totals per customer age band at the reporting cut-off."""
+    silver = _silver(spark, source_dir)
+    return reports.sales_by_age_band(silver, gold_plans.GoldTables(silver))
+
+
+def sales_by_product_line_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales totals per product line and order year."""
+    silver = _silver(spark, source_dir)
+    return reports.sales_by_product_line_year(silver, gold_plans.GoldTables(silver))
+
+
+def customers_by_country_gender(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer dimension rows per country and gender."""
+    return reports.customers_by_country_gender(_gold(spark, source_dir))

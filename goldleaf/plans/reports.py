@@ -10,7 +10,7 @@ and sums distribute over the rows a repeated dimension key creates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from goldleaf.functions import fold
@@ -174,3 +174,55 @@ def approx_sales_quantiles_by_category(silver: SilverTables, gold: GoldTables,
         F.percentile_approx("sls_sales", list(quantiles), accuracy).alias("q"))
     names = [f"p{round(q * 100)}" for q in quantiles]
     return agg.select("category", "n", *[F.col("q")[i].cast("int").alias(nm) for i, nm in enumerate(names)])
+
+
+# Upper bounds (exclusive) of the customer age bands, in full years, and labels.
+AGE_BANDS = ((25, "under 25"), (35, "25-34"), (45, "35-44"), (55, "45-54"), (65, "55-64"))
+OLDEST_BAND = "65 and over"
+UNKNOWN_AGE = "unknown"
+
+
+def full_years(birth: Column, on: Column) -> Column:
+    """Completed years of age on date ``on`` for birth date ``birth``."""
+    before_birthday = (F.month(on) * 100 + F.dayofmonth(on)) < (F.month(birth) * 100 + F.dayofmonth(birth))
+    return F.year(on) - F.year(birth) - F.when(before_birthday, 1).otherwise(0)
+
+
+def age_band(birth: Column, on: Column) -> Column:
+    """Age band label of a birth date on a given day; ``unknown`` without a birth date."""
+    age = full_years(birth, on)
+    band = F.when(birth.isNull(), F.lit(UNKNOWN_AGE))
+    for upper, label in AGE_BANDS:
+        band = band.when(age < upper, F.lit(label))
+    return band.otherwise(F.lit(OLDEST_BAND))
+
+
+def sales_by_age_band(silver: SilverTables, gold: GoldTables) -> DataFrame:
+    """Lines, units and amount per customer age band at the reporting cut-off.
+
+    Lines combine with customer dimension rows as in the country report;
+    lines without a customer, or customers without a birth date, fall in
+    ``unknown``. Sales are summed per customer id before the join.
+    """
+    per_customer = _sum_by(silver.sales, ["sls_cust_id"])
+    as_of = F.lit(silver.clock.as_of)
+    bands = gold.dim_customers.select("customer_id", age_band(F.col("birthdate"), as_of).alias("age_band"))
+    joined = per_customer.join(bands, F.col("sls_cust_id") == F.col("customer_id"), "left")
+    joined = joined.withColumn("age_band", F.coalesce("age_band", F.lit(UNKNOWN_AGE)))
+    return _roll_up(joined, ["age_band"])
+
+
+def sales_by_product_line_year(silver: SilverTables, gold: GoldTables) -> DataFrame:
+    """Lines, units and amount per product line of the current product and order year."""
+    per_key = _sum_by(silver.sales, [fold("sls_prd_key").alias("k"), F.year("sls_order_dt").alias("order_year")])
+    lines = gold.dim_product.select(fold("product_key").alias("pk"), "product_line")
+    joined = per_key.join(lines, F.col("k") == F.col("pk"), "left")
+    return _roll_up(joined, ["product_line", "order_year"])
+
+
+def customers_by_country_gender(gold: GoldTables) -> DataFrame:
+    """Customer dimension rows per country and gender, with distinct customer numbers."""
+    return gold.dim_customers.groupBy("country", "gender").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_distinct("customer_number").alias("customer_numbers"),
+    )

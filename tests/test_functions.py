@@ -106,3 +106,16 @@ def test_space_checks_flag_padded_raw_names(spark):
     df = spark.createDataFrame([(" Ana",), ("Bo ",), (None,)], "cst_firstname STRING")
     assert [r.cst_firstname for r in df.where(check.predicate(None)).collect()] == [" Ana"]
     assert Inputs is not None and F is not None
+
+
+@pytest.mark.parametrize("birth, on, years, band", [
+    (dt.date(2000, 1, 1), dt.date(2025, 1, 1), 25, "25-34"),
+    (dt.date(2000, 1, 2), dt.date(2025, 1, 1), 24, "under 25"),
+    (dt.date(2000, 2, 29), dt.date(2025, 2, 28), 24, "under 25"),
+    (dt.date(1960, 1, 1), dt.date(2025, 1, 1), 65, "65 and over"),
+    (None, dt.date(2025, 1, 1), None, "unknown")])
+def test_age_bands(spark, birth, on, years, band):
+    from goldleaf.plans.reports import age_band, full_years
+    df = spark.createDataFrame([(birth, on)], "b DATE, o DATE")
+    r = df.select(full_years(F.col("b"), F.col("o")).alias("y"), age_band(F.col("b"), F.col("o")).alias("a")).first()
+    assert (r.y, r.a) == (years, band)
