@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from goldleaf.plans.silver import SilverTables
 from goldleaf.settings import Layers
+from goldleaf.sources.catalog import publish_view
 
 DIM_CUSTOMERS_SQL = """
 SELECT
@@ -137,6 +138,6 @@ def publish_gold_views(spark: SparkSession, layers: Layers | None = None) -> lis
     names = []
     for view in GOLD_VIEWS:
         name = f"{gold}.{view}"
-        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {definitions[view]}")
+        publish_view(spark, name, definitions[view])
         names.append(name)
     return names

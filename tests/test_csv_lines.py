@@ -91,3 +91,31 @@ def test_bronze_load_twice_equals_once(spark, data_dir):
     second = sorted(map(tuple, loads.load_bronze(spark, src, layers).collect()))
     assert first == second
     assert spark.table("bronze_twice.crm_sales_details").count() == count1
+
+
+def test_files_on_storage_round_trip_to_the_same_lines(spark, data_dir, scratch):
+    """Landed lines written out as files and read back give the same rows and the same load."""
+    import os
+
+    from goldleaf.sources.csv_files import read_landed_files
+
+    src = spark.read.parquet(f"{data_dir}/odd/source_csv_lines.parquet")
+    landing = f"{scratch}/landing_files"
+    by_file: dict[str, list] = {}
+    for r in src.collect():
+        by_file.setdefault(r.file_path, []).append((r.line_no, r.line))
+    for path, rows in by_file.items():
+        target = f"{landing}/{path}"
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(line for _, line in sorted(rows)) + "\n")
+    read = read_landed_files(spark, landing)
+    got = {(r.file_path.split("/landing_files/", 1)[1], r.line_no, r.line) for r in read.collect()}
+    assert got == {(r.file_path, r.line_no, r.line) for r in src.collect()}
+
+    staged = csv_lines.stage_lines(read)
+    log = {r.file_path.split("/landing_files/", 1)[1]: (r.rows_read, r.rows_loaded, r.rows_rejected)
+           for r in csv_lines.file_log(staged).collect()}
+    expected = {r.file_path: (r.rows_read, r.rows_loaded, r.rows_rejected)
+                for r in csv_lines.file_log(csv_lines.stage_lines(src)).collect()}
+    assert log == expected
