@@ -70,3 +70,26 @@ def test_customer_upsert_late_older_registration_does_not_win(spark, scratch):
 def test_jobs_read_whole_sample(spark, data_dir, name):
     out = getattr(jobs, name)(spark, f"{data_dir}/sf0.001")
     assert out.count() > 0
+
+
+def test_customer_upsert_rewrites_only_touched_buckets(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from goldleaf.streaming.customers import STATE_DDL, customer_upsert_stream
+
+    folder = f"{scratch}/stream_buckets"
+    # Made-up registrations: many customers first, then one late change.
+    first = [(i, f"K{i}", "A", "B", "S", "F", dt.date(2020, 1, 1)) for i in range(200)]
+    spark.createDataFrame(first, BRONZE_DDL["crm_cust_info"]).write.mode("append").parquet(
+        f"{folder}/crm_cust_info.parquet")
+    customer_upsert_stream(spark, folder, state=f"{folder}/state", checkpoint=f"{folder}/cp", buckets=16)
+    change = [(7, "K7", "New", "B", "M", "M", dt.date(2024, 1, 1))]
+    spark.createDataFrame(change, BRONZE_DDL["crm_cust_info"]).write.mode("append").parquet(
+        f"{folder}/crm_cust_info.parquet")
+    final = customer_upsert_stream(spark, folder, state=f"{folder}/state", checkpoint=f"{folder}/cp", buckets=16)
+    versions = spark.read.schema(STATE_DDL).parquet(f"{folder}/state")
+    per_batch = {r.batch_id: r.n for r in versions.groupBy("batch_id").agg(
+        F.countDistinct("bucket").alias("n")).collect()}
+    assert sorted(per_batch.values()) == [1, 16]
+    rows = {r.cst_id: r for r in final.collect()}
+    assert len(rows) == 200 and rows[7].cst_firstname == "New"
