@@ -7,13 +7,14 @@ from goldleaf.operators.history import (
     valid_version_join,
     with_next_value,
 )
-from goldleaf.operators.enrich import enrich, has_match, without_match
+from goldleaf.operators.enrich import broadcast_when_bounded, enrich, has_match, without_match
 from goldleaf.operators.grouping import distinct_folded, duplicate_keys, sort_report
 from goldleaf.operators.topk import top_n_per_group
 from goldleaf.operators.profile import approx_distinct_profile, null_profile
 
 __all__ = [
     "approx_distinct_profile",
+    "broadcast_when_bounded",
     "current_versions",
     "derive_validity_end",
     "distinct_folded",

@@ -19,8 +19,13 @@ def derive_validity_end(start: Column, partition: Sequence[Column], order: Seque
     return F.lead(start).over(Window.partitionBy(*partition).orderBy(*order))
 
 
+# Inputs up to this many rows take the plain window: even if every row had the
+# same key, one task sorts and scans them comfortably (the window spills).
+PLAIN_WINDOW_MAX_ROWS = 5_000_000
+
+
 def with_next_value(df: DataFrame, key: Column, order: Sequence[Column], value: str, output: str,
-                    chunks: int | None = None) -> DataFrame:
+                    chunks: int | None = None, plain_max_rows: int = PLAIN_WINDOW_MAX_ROWS) -> DataFrame:
     """Add ``output``: ``value`` of the next row of the same key in ``order`` (NULL for the last).
 
     Equal to ``lead(value) OVER (PARTITION BY key ORDER BY order)``, with
@@ -33,7 +38,13 @@ def with_next_value(df: DataFrame, key: Column, order: Sequence[Column], value:
     non-empty piece only if that piece starts with the same key. That needs
     one head row per piece: at most ``chunks`` rows, broadcast to every row.
     ``order`` must be a total order up to exact duplicates.
+
+    Inputs of at most ``plain_max_rows`` rows (a bounded count; answered
+    from file footers for a raw Parquet table) use the plain window instead,
+    which is cheaper when no group can be large.
     """
+    if df.limit(plain_max_rows + 1).count() <= plain_max_rows:
+        return df.withColumn(output, F.lead(value).over(Window.partitionBy(key).orderBy(*order)))
     spark = df.sparkSession
     chunks = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     k, chunk, more = "__key", "__chunk", "__has_next"

@@ -20,7 +20,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from goldleaf.operators.enrich import broadcast_when_bounded
 from goldleaf.plans.silver import SilverTables
+from goldleaf.schemas import TEXT_WIDTH
 from goldleaf.settings import Layers
 from goldleaf.sources.catalog import publish_view
 
@@ -114,7 +116,16 @@ class GoldTables:
 
     @property
     def fact_sales(self) -> DataFrame:
-        return fact_sales(self.silver.sales, self.dim_product, self.dim_customers)
+        """The fact over lazily built dimensions.
+
+        Each dimension is reduced to the two columns the fact reads and
+        broadcast when its size is proven small (see
+        ``broadcast_when_bounded``), so the sales lines are not shuffled to
+        meet it; a large dimension is joined by partitions instead.
+        """
+        products = broadcast_when_bounded(self.dim_product.select("product_key", "product_name"), TEXT_WIDTH)
+        customers = broadcast_when_bounded(self.dim_customers.select("customer_id", "customer_number"), TEXT_WIDTH)
+        return fact_sales(self.silver.sales, products, customers)
 
 
 def publish_gold_views(spark: SparkSession, layers: Layers | None = None) -> list[str]:

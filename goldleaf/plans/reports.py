@@ -22,7 +22,8 @@ from goldleaf.operators import (
 )
 from goldleaf.plans.gold import GoldTables
 from goldleaf.plans.silver import SilverTables
-from goldleaf.schemas import SOURCE_TABLES
+from goldleaf.operators.enrich import broadcast_when_bounded
+from goldleaf.schemas import SOURCE_TABLES, TEXT_WIDTH
 
 TOP_PRODUCTS = 10
 # Quantiles reported per category, and the sketch accuracy used for them
@@ -94,10 +95,14 @@ def customer_order_summary(silver: SilverTables) -> DataFrame:
 
 
 def sales_with_product_version(silver: SilverTables) -> DataFrame:
-    """Each sales line with the product version(s) valid on its order date."""
+    """Each sales line with the product version(s) valid on its order date.
+
+    The versions are broadcast when their size is proven small, so the sales
+    lines are not shuffled; otherwise the join is partitioned on the key.
+    """
     s = silver.sales
-    p = silver.products.select(
-        F.col("prd_key").alias("v_key"), "prd_id", "prd_nm", "prd_cost", "prd_start_dt", "prd_end_dt")
+    p = broadcast_when_bounded(silver.products.select(
+        F.col("prd_key").alias("v_key"), "prd_id", "prd_nm", "prd_cost", "prd_start_dt", "prd_end_dt"), TEXT_WIDTH)
     joined = valid_version_join(
         s, p, fold("sls_prd_key"), fold("v_key"), F.col("sls_order_dt"),
         F.col("prd_start_dt"), F.col("prd_end_dt"))
@@ -167,7 +172,8 @@ def approx_sales_quantiles_by_category(silver: SilverTables, gold: GoldTables,
     """
     lines = silver.sales.where(F.col("sls_sales").isNotNull()).select(
         fold("sls_prd_key").alias("k"), "sls_sales")
-    categories = gold.dim_product.select(fold("product_key").alias("pk"), "category")
+    categories = broadcast_when_bounded(gold.dim_product.select(fold("product_key").alias("pk"), "category"),
+                                        TEXT_WIDTH)
     joined = lines.join(categories, F.col("k") == F.col("pk"), "left")
     agg = joined.groupBy("category").agg(
         F.count("sls_sales").alias("n"),

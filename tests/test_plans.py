@@ -63,6 +63,23 @@ def test_next_value_matches_plain_window_with_a_hot_key(spark):
     rows += [(None, i, i) for i in range(30)] + [("a", 1, 5), ("a", 1, 5), ("b", 2, None), ("c", 3, 1)]
     df = spark.createDataFrame(rows, "k STRING, o INT, v INT")
     order = [F.col("o").asc_nulls_first(), F.col("v").asc_nulls_first()]
-    fast = with_next_value(df, F.col("k"), order, "v", "nxt", chunks=7)
+    fast = with_next_value(df, F.col("k"), order, "v", "nxt", chunks=7, plain_max_rows=10)
     plain = df.withColumn("nxt", F.lead("v").over(Window.partitionBy("k").orderBy(*order)))
     assert sorted(map(tuple, fast.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+
+
+def test_checked_broadcast_only_below_the_budget(spark):
+    from pyspark.sql import functions as F
+
+    from goldleaf.operators import broadcast_when_bounded
+
+    big = spark.range(1000).withColumn("s", F.lit("x"))
+    small = broadcast_when_bounded(big, 50, budget=10_000_000)
+    large = broadcast_when_bounded(big, 50, budget=10_000)
+    facts = spark.range(10).withColumnRenamed("id", "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in plan(facts.join(small, facts.k == small.id, "left"))
+        assert "BroadcastHashJoin" not in plan(facts.join(large, facts.k == large.id, "left"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
