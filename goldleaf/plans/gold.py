@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from goldleaf.operators.enrich import broadcast_when_bounded
+from goldleaf.operators.enrich import BROADCAST_BUDGET_BYTES, broadcast_when_bounded, row_width_bound
 from goldleaf.plans.silver import SilverTables
 from goldleaf.schemas import TEXT_WIDTH
 from goldleaf.settings import Layers
@@ -60,7 +60,7 @@ WHERE p.prd_end_dt IS NULL
 """
 
 FACT_SALES_SQL = """
-SELECT
+SELECT {hints}
     s.sls_ord_num       AS order_number,
     s.sls_prd_key       AS product_key,
     p.product_name      AS product_name,
@@ -96,7 +96,24 @@ def dim_product(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 def fact_sales(sales: DataFrame, dim_product_df: DataFrame, dim_customers_df: DataFrame) -> DataFrame:
     """Sales fact: every cleaned line with its current product name and customer number."""
-    return _sql(FACT_SALES_SQL, sales=sales, dim_product=dim_product_df, dim_customers=dim_customers_df)
+    return _sql(FACT_SALES_SQL.replace("{hints}", ""), sales=sales, dim_product=dim_product_df,
+                dim_customers=dim_customers_df)
+
+
+def _broadcast_hints(spark: SparkSession, gold: str) -> str:
+    """Broadcast hints for the fact view's dimensions whose size is proven small now.
+
+    Checked when the views are published, right after the silver tables were
+    loaded; each check is a bounded count of the dimension's two joined columns.
+    """
+    names = []
+    for alias, view, cols in (("p", "dim_product", ("product_key", "product_name")),
+                              ("c", "dim_customers", ("customer_id", "customer_number"))):
+        side = spark.table(f"{gold}.{view}").select(*cols)
+        max_rows = BROADCAST_BUDGET_BYTES // row_width_bound(side, TEXT_WIDTH)
+        if side.limit(max_rows + 1).count() <= max_rows:
+            names.append(f"BROADCAST({alias})")
+    return f"/*+ {', '.join(names)} */" if names else ""
 
 
 class GoldTables:
@@ -131,24 +148,26 @@ class GoldTables:
 def publish_gold_views(spark: SparkSession, layers: Layers | None = None) -> list[str]:
     """Create or replace the three permanent gold views over the silver tables.
 
-    The fact view reads the two dimension views. Returns the view names.
+    The fact view reads the two dimension views; it carries a broadcast hint
+    for each dimension proven small at publish time. Returns the view names.
     """
     layers = layers or Layers.from_session(spark)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {layers.gold}")
     silver, gold = layers.silver, layers.gold
-    definitions = {
+    dims = {
         "dim_customers": DIM_CUSTOMERS_SQL.format(
             customers=f"{silver}.crm_cust_info", demographics=f"{silver}.erp_cust_az12",
             locations=f"{silver}.erp_loc_a101"),
         "dim_product": DIM_PRODUCT_SQL.format(
             products=f"{silver}.crm_prd_info", categories=f"{silver}.erp_px_cat_g1v2"),
-        "fact_sales": FACT_SALES_SQL.format(
-            sales=f"{silver}.crm_sales_details", dim_product=f"{gold}.dim_product",
-            dim_customers=f"{gold}.dim_customers"),
     }
     names = []
-    for view in GOLD_VIEWS:
-        name = f"{gold}.{view}"
-        publish_view(spark, name, definitions[view])
-        names.append(name)
+    for view, text in dims.items():
+        publish_view(spark, f"{gold}.{view}", text)
+        names.append(f"{gold}.{view}")
+    fact = FACT_SALES_SQL.format(
+        hints=_broadcast_hints(spark, gold), sales=f"{silver}.crm_sales_details",
+        dim_product=f"{gold}.dim_product", dim_customers=f"{gold}.dim_customers")
+    publish_view(spark, f"{gold}.fact_sales", fact)
+    names.append(f"{gold}.fact_sales")
     return names

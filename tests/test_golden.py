@@ -146,3 +146,13 @@ def test_reruns_give_the_same_tables(spark, extracts):
     first = sorted(map(tuple, jobs.silver_customers(spark, extracts).collect()), key=repr)
     second = sorted(map(tuple, jobs.silver_customers(spark, extracts).collect()), key=repr)
     assert first == second
+
+
+def test_published_fact_view_broadcasts_small_dimensions(spark, extracts):
+    jobs.fact_sales(spark, extracts)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = spark.table("gold.fact_sales")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert text.count("BroadcastHashJoin") >= 2
