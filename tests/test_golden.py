@@ -156,3 +156,17 @@ def test_published_fact_view_broadcasts_small_dimensions(spark, extracts):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert text.count("BroadcastHashJoin") >= 2
+
+
+@pytest.mark.parametrize("name", ["silver_customers", "top_products_per_category", "sales_by_country_year",
+                                  "duplicate_erp_keys", "sales_with_product_version"])
+def test_results_do_not_depend_on_partitioning(spark, data_dir, name):
+    folder = f"{data_dir}/odd"
+    results = []
+    for partitions in ("3", "11"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        try:
+            results.append(sorted(map(tuple, getattr(jobs, name)(spark, folder).collect()), key=repr))
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert results[0] == results[1]
