@@ -27,6 +27,7 @@ from goldleaf.sources.catalog import create_layers, full_refresh
 from goldleaf.sources.raw import CatalogTables, TableSet
 
 SILVER_LOG_DDL = "table_name STRING, rows_in BIGINT, rows_out BIGINT, status STRING, message STRING"
+SILVER_RUN_LOG_DDL = f"{SILVER_LOG_DDL}, seconds DOUBLE, error_condition STRING, sql_state STRING"
 GOLD_LOG_DDL = "view_name STRING, row_count BIGINT"
 REFRESH_DDL = "layer STRING, table_name STRING, row_count BIGINT"
 LOAD_LOG_TABLE = "load_log"
@@ -89,22 +90,30 @@ def refresh_silver_table(spark: SparkSession, name: str, df: DataFrame, layers:
     return full_refresh(df, f"{layers.silver}.{name}", SILVER_DDL[name], check_width=True)
 
 
+def _error_details(exc: Exception) -> tuple[str | None, str | None, str]:
+    """Error condition, SQL state and first message line of a failure."""
+    condition = getattr(exc, "getCondition", None) or getattr(exc, "getErrorClass", None)
+    state = getattr(exc, "getSqlState", None)
+    return (condition() if callable(condition) else None,
+            state() if callable(state) else None,
+            str(exc).strip().splitlines()[0][:1000] if str(exc).strip() else type(exc).__name__)
+
+
 def load_silver(spark: SparkSession, raw: TableSet, clock: RunClock | None = None, layers: Layers | None = None,
                 tables: Iterable[str] = SOURCE_TABLES) -> DataFrame:
     """Refresh the silver tables from ``raw`` in load order; return the load log.
 
-    Log columns: table_name, rows_in, rows_out, status, message. Output rows
-    are observed during the write; input rows are a count of the source
-    table (answered from Parquet footers). On the
-    first failure that table is logged as ``failed`` with its message and
-    ``LoadError`` is raised carrying the log; later tables are not attempted.
-    Seconds per table are in the returned DataFrame's ``timings`` attribute,
-    kept out of the rows so that the log is reproducible.
+    Returned columns: table_name, rows_in, rows_out, status, message. Output
+    rows are observed during the write; input rows are a count of the source
+    table (answered from Parquet footers). The same rows, with seconds taken,
+    error condition and SQL state, are written to ``{silver}.load_log``. On
+    the first failure that table is logged as ``failed`` and ``LoadError`` is
+    raised carrying the log; later tables are not attempted.
     """
     layers = layers or Layers.from_session(spark)
     clock = clock or RunClock.from_session(spark)
     log: list[tuple] = []
-    timings: dict[str, float] = {}
+    failure: Exception | None = None
     for name in tables:
         started = time.perf_counter()
         try:
@@ -112,13 +121,16 @@ def load_silver(spark: SparkSession, raw: TableSet, clock: RunClock | None = Non
             rows_in = source.count()
             rows_out = refresh_silver_table(spark, name, SILVER_BUILDS[name](source, clock), layers)
         except Exception as exc:
-            log.append((name, None, None, "failed", str(exc).strip().splitlines()[0][:1000]))
-            raise LoadError(f"silver load failed at {name}",
-                            spark.createDataFrame(log, SILVER_LOG_DDL)) from exc
-        timings[name] = time.perf_counter() - started
-        log.append((name, rows_in, rows_out, "loaded", None))
-    result = spark.createDataFrame(log, SILVER_LOG_DDL)
-    result.timings = timings
+            condition, state, message = _error_details(exc)
+            log.append((name, None, None, "failed", message, time.perf_counter() - started, condition, state))
+            failure = exc
+            break
+        log.append((name, rows_in, rows_out, "loaded", None, time.perf_counter() - started, None, None))
+    full_refresh(spark.createDataFrame(log, SILVER_RUN_LOG_DDL).withColumn("loaded_at", F.lit(clock.loaded_at)),
+                 f"{layers.silver}.{LOAD_LOG_TABLE}", f"{SILVER_RUN_LOG_DDL}, loaded_at TIMESTAMP_NTZ")
+    result = spark.createDataFrame([row[:5] for row in log], SILVER_LOG_DDL)
+    if failure is not None:
+        raise LoadError(f"silver load failed at {log[-1][0]}", result) from failure
     return result
 
 

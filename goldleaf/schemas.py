@@ -7,7 +7,9 @@ cleaned tables are written with them.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BooleanType,
     DateType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -67,6 +69,8 @@ _TYPES = {
     "STRING": StringType(),
     "DATE": DateType(),
     "TIMESTAMP_NTZ": TimestampNTZType(),
+    "DOUBLE": DoubleType(),
+    "BOOLEAN": BooleanType(),
 }
 
 

@@ -170,3 +170,25 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir, name):
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert results[0] == results[1]
+
+
+def test_silver_load_logs_then_raises_on_failure(spark, scratch):
+    from goldleaf.plans import loads
+    from goldleaf.settings import Layers
+    from goldleaf.sources.raw import RawTables
+    from tests.fixtures import TABLES
+
+    # Made-up extracts in which one customer name is longer than the 50-character width.
+    tables = dict(TABLES)
+    tables["crm_cust_info"] = TABLES["crm_cust_info"] + [(9, "K009", "N" * 60, "Long", "S", "F", D(2024, 1, 1))]
+    folder = write_extracts(spark, f"{scratch}/too_wide", tables)
+    layers = Layers(bronze="bronze_w", silver="silver_w", gold="gold_w")
+    with pytest.raises(loads.LoadError) as failed:
+        loads.load_silver(spark, RawTables(spark, folder), layers=layers)
+    logged = failed.value.log.collect()
+    assert [(r.table_name, r.status) for r in logged] == [("crm_cust_info", "failed")]
+    stored = spark.table("silver_w.load_log").first()
+    assert stored.status == "failed" and "too long" in stored.message
+    ok = loads.load_silver(spark, RawTables(spark, write_extracts(spark, f"{scratch}/fine")), layers=layers)
+    assert [r.status for r in ok.collect()] == ["loaded"] * 6
+    assert spark.table("silver_w.load_log").where("seconds >= 0").count() == 6
