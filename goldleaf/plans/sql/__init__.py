@@ -1,4 +1,4 @@
-"""Reference SQL, one file per query, written for DuckDB over the raw tables.
+"""Result SQL: one file per query stating in DuckDB SQL what the query returns.
 
 Each file states in plain SQL what the like-named query returns, over views
 named after the six raw tables. The test suite runs each file in DuckDB and
@@ -23,7 +23,7 @@ def _uses(text: str) -> list[str]:
     return []
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     """Complete SQL of ``{name}.sql``.
 
     A file may name other files on a ``-- with:`` line; they are prepended as
@@ -63,7 +63,7 @@ def _strip(text: str) -> str:
 
 
 def available() -> list[str]:
-    """Names of all queries with a reference SQL file (building blocks excluded)."""
+    """Names of all queries with a result SQL file (building blocks excluded)."""
     names = sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql"))
     return [n for n in names if n not in BUILDING_BLOCKS and not n.startswith("landed_")]
 

@@ -37,7 +37,7 @@ def conform_schema(df: DataFrame, schema: StructType, check_width: bool = True)
     """Columns of ``schema`` in its order and types.
 
     Text longer than the declared width raises at write time rather than being
-    stored truncated, the same contract a ``VARCHAR(50)`` column enforces.
+    stored truncated, the same rule a ``VARCHAR(50)`` column enforces.
     """
     cols = []
     for field in schema.fields:

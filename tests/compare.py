@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB's result for the same reference SQL."""
+"""Compare a Spark result with DuckDB's result for the same result SQL."""
 
 from __future__ import annotations
 
