@@ -192,3 +192,13 @@ def test_silver_load_logs_then_raises_on_failure(spark, scratch):
     ok = loads.load_silver(spark, RawTables(spark, write_extracts(spark, f"{scratch}/fine")), layers=layers)
     assert [r.status for r in ok.collect()] == ["loaded"] * 6
     assert spark.table("silver_w.load_log").where("seconds >= 0").count() == 6
+
+
+def test_fact_keeps_sales_rows_when_dimension_keys_are_unique(spark, scratch):
+    from tests.fixtures import TABLES
+
+    # Made-up extracts without repeated product numbers or ERP keys.
+    tables = dict(TABLES)
+    tables["crm_prd_info"] = [r for r in TABLES["crm_prd_info"] if r[0] != 13]
+    folder = write_extracts(spark, f"{scratch}/unique_keys", tables)
+    assert jobs.fact_sales(spark, folder).count() == len(TABLES["crm_sales_details"])
