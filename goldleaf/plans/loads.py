@@ -23,7 +23,7 @@ from goldleaf.plans.silver import SILVER_BUILDS, StoredSilver
 from goldleaf.schemas import BRONZE_DDL, SILVER_DDL, SOURCE_TABLES
 from goldleaf.settings import Layers, RunClock
 from goldleaf.sources import csv_lines
-from goldleaf.sources.catalog import create_layers, full_refresh
+from goldleaf.sources.catalog import create_layers, full_refresh, wall_clock
 from goldleaf.sources.raw import CatalogTables, TableSet
 
 SILVER_LOG_DDL = "table_name STRING, rows_in BIGINT, rows_out BIGINT, status STRING, message STRING"
@@ -126,7 +126,7 @@ def load_silver(spark: SparkSession, raw: TableSet, clock: RunClock | None = Non
             failure = exc
             break
         log.append((name, rows_in, rows_out, "loaded", None, time.perf_counter() - started, None, None))
-    full_refresh(spark.createDataFrame(log, SILVER_RUN_LOG_DDL).withColumn("loaded_at", F.lit(clock.loaded_at)),
+    full_refresh(spark.createDataFrame(log, SILVER_RUN_LOG_DDL).withColumn("loaded_at", wall_clock(clock.loaded_at)),
                  f"{layers.silver}.{LOAD_LOG_TABLE}", f"{SILVER_RUN_LOG_DDL}, loaded_at TIMESTAMP_NTZ")
     result = spark.createDataFrame([row[:5] for row in log], SILVER_LOG_DDL)
     if failure is not None:

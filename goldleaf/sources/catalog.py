@@ -49,9 +49,14 @@ def conform_schema(df: DataFrame, schema: StructType, check_width: bool = True)
     return df.select(*cols)
 
 
+def wall_clock(moment: dt.datetime):
+    """A ``TIMESTAMP_NTZ`` literal of ``moment``'s wall-clock time, whatever the time zones."""
+    return F.lit(moment.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def audit_stamp(df: DataFrame, loaded_at: dt.datetime, column: str = "dwh_create_date") -> DataFrame:
     """Add the run's load time to every row."""
-    return df.withColumn(column, F.lit(loaded_at).cast("timestamp_ntz"))
+    return df.withColumn(column, wall_clock(loaded_at))
 
 
 def full_refresh(df: DataFrame, table: str, ddl: str | None = None, check_width: bool = False) -> int:

@@ -202,3 +202,15 @@ def test_fact_keeps_sales_rows_when_dimension_keys_are_unique(spark, scratch):
     tables["crm_prd_info"] = [r for r in TABLES["crm_prd_info"] if r[0] != 13]
     folder = write_extracts(spark, f"{scratch}/unique_keys", tables)
     assert jobs.fact_sales(spark, folder).count() == len(TABLES["crm_sales_details"])
+
+
+def test_load_stamp_does_not_depend_on_the_session_time_zone(spark, extracts):
+    from goldleaf.plans.silver import SilverTables
+    from goldleaf.sources.raw import RawTables
+
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        stamps = {r.dwh_create_date for r in SilverTables(RawTables(spark, extracts)).customers.collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert stamps == {STAMP}
