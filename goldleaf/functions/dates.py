@@ -33,14 +33,22 @@ def _yyyymmdd(c: Column) -> Column:
     return F.when(shape, F.when(day <= month_length, F.make_date(year, month, day)))
 
 
-def int_to_date(c: ColumnOrName) -> Column:
+def int_to_date(c: ColumnOrName, on_invalid: str = "null") -> Column:
     """Read an integer ``yyyymmdd`` as a date.
 
     NULL, 0 and values whose decimal text (sign included) is not eight
-    characters long give NULL; so does an eight-character value that names no
-    calendar day (``20230230``, negatives). No range limit applies.
+    characters long give NULL. An eight-character value that names no
+    calendar day (``20230230``, negatives) gives NULL too, or fails the query
+    with ``on_invalid="error"``. No range limit applies.
     """
-    return _yyyymmdd(_col(c))
+    c = _col(c)
+    parsed = _yyyymmdd(c)
+    if on_invalid == "null":
+        return parsed
+    if on_invalid != "error":
+        raise ValueError("on_invalid must be 'null' or 'error'")
+    message = F.concat(F.lit("not a calendar date: "), c.cast("string"))
+    return F.when(impossible_yyyymmdd(c), F.raise_error(message).cast("date")).otherwise(parsed)
 
 
 def impossible_yyyymmdd(c: ColumnOrName) -> Column:

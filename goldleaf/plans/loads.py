@@ -50,11 +50,12 @@ def ensure_layers(spark: SparkSession, layers: Layers | None = None) -> Layers:
 
 # --- bronze ---------------------------------------------------------------------
 
-def load_bronze(spark: SparkSession, lines: DataFrame, layers: Layers | None = None) -> DataFrame:
+def load_bronze(spark: SparkSession, lines: DataFrame, layers: Layers | None = None,
+                max_rejected: int = csv_lines.MAX_REJECTED_LINES) -> DataFrame:
     """Parse landed CSV lines into the six bronze tables; return the per-file log.
 
     Writes ``{bronze}.load_log`` and the quarantine ``{bronze}.load_rejects``
-    first. When any file has more rejected lines than allowed, the load stops
+    first. When any file has more than ``max_rejected`` rejected lines, the load stops
     there (raising ``LoadError``) and the bronze tables keep their previous
     contents. Otherwise each bronze table is replaced by the loaded rows of
     all its files.
@@ -66,7 +67,7 @@ def load_bronze(spark: SparkSession, lines: DataFrame, layers: Layers | None = N
     staged = csv_lines.stage_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         log_table = f"{layers.bronze}.{LOAD_LOG_TABLE}"
-        full_refresh(csv_lines.file_log(staged), log_table, csv_lines.LOG_DDL)
+        full_refresh(csv_lines.file_log(staged, max_rejected), log_table, csv_lines.LOG_DDL)
         full_refresh(csv_lines.rejected_lines(staged), f"{layers.bronze}.{REJECTS_TABLE}",
                      csv_lines.REJECTS_DDL)
         log = spark.table(log_table)

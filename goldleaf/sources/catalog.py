@@ -63,6 +63,8 @@ def full_refresh(df: DataFrame, table: str, ddl: str | None = None, check_width:
     """Replace the contents of ``table`` with ``df`` and return the rows written.
 
     The row count is observed while writing (no second pass over the data).
+    The refresh is not atomic: after a failed write the table may be empty,
+    and rerunning the load restores it.
     When ``ddl`` is given the table is created first if it does not exist and
     rows are conformed to it; ``check_width`` also enforces the text width of
     layer tables.
@@ -73,11 +75,15 @@ def full_refresh(df: DataFrame, table: str, ddl: str | None = None, check_width:
         df = conform_schema(df, schema_of(ddl), check_width=check_width)
     observation = Observation()
     observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-    if spark.catalog.tableExists(table):
-        observed.write.insertInto(table, overwrite=True)
-    else:
-        observed.write.mode("overwrite").format("parquet").saveAsTable(table)
-    spark.catalog.refreshTable(table)
+    try:
+        if spark.catalog.tableExists(table):
+            observed.write.insertInto(table, overwrite=True)
+        else:
+            observed.write.mode("overwrite").format("parquet").saveAsTable(table)
+    finally:
+        # An overwrite that failed midway may already have removed the old
+        # files; drop cached listings so readers see the table as it is.
+        spark.catalog.refreshTable(table)
     return int(observation.get["rows"])
 
 

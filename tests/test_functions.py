@@ -119,3 +119,14 @@ def test_age_bands(spark, birth, on, years, band):
     df = spark.createDataFrame([(birth, on)], "b DATE, o DATE")
     r = df.select(full_years(F.col("b"), F.col("o")).alias("y"), age_band(F.col("b"), F.col("o")).alias("a")).first()
     assert (r.y, r.a) == (years, band)
+
+
+def test_int_to_date_can_fail_on_impossible_dates(spark):
+    from pyspark.errors import PySparkException
+
+    ok = spark.createDataFrame([(20240229,), (0,), (None,), (2024011,)], "x INT")
+    assert [r.d for r in ok.select(G.int_to_date("x", on_invalid="error").alias("d")).collect()] == [
+        dt.date(2024, 2, 29), None, None, None]
+    bad = spark.createDataFrame([(20230230,)], "x INT")
+    with pytest.raises(PySparkException):
+        bad.select(G.int_to_date("x", on_invalid="error")).collect()
