@@ -419,3 +419,8 @@ def sales_by_product_line_year(spark: SparkSession, source_dir: str) -> DataFram
 def customers_by_country_gender(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer dimension rows per country and gender."""
     return reports.customers_by_country_gender(_gold(spark, source_dir))
+
+
+def sales_by_product_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales totals per distinct product version over its validity period."""
+    return reports.sales_by_product_version(_silver(spark, source_dir))

@@ -97,12 +97,15 @@ def current_versions(df: DataFrame, end_col: str = "prd_end_dt") -> DataFrame:
 
 def valid_version_join(facts: DataFrame, versions: DataFrame, fact_key: Column, version_key: Column,
                        fact_date: Column, start: Column, end: Column) -> DataFrame:
-    """Left-join each fact to every version valid on its date.
+    """Left-join each row of ``facts`` to every row of ``versions`` valid on its date.
+
+    The roles may be swapped (versions on the left, dated facts on the
+    right) to keep every version instead of every fact.
 
     Valid means ``start <= date`` and (``end`` is NULL or ``date < end``).
     The equality part is a hash-partitioned equi-join on the key; the range
-    test is evaluated inside the join. Facts with a NULL date or no valid
-    version are kept once with NULL version columns.
+    test is evaluated inside the join. Left rows without a match are kept
+    once with NULL right columns.
     """
     condition = (fact_key == version_key) & (start <= fact_date) & (end.isNull() | (fact_date < end))
     return facts.join(versions, condition, "left")

@@ -232,3 +232,27 @@ def customers_by_country_gender(gold: GoldTables) -> DataFrame:
         F.count(F.lit(1)).alias("customers"),
         F.count_distinct("customer_number").alias("customer_numbers"),
     )
+
+
+def sales_by_product_version(silver: SilverTables) -> DataFrame:
+    """Lines, units and amount per distinct product version, over its validity period.
+
+    A line counts for every version of its product number (ignoring case and
+    trailing spaces) valid on its order date; versions without lines show 0
+    lines. Lines are first summed per product number and order day, so the
+    range join moves one row per product and day, however many lines a hot
+    product has.
+    """
+    per_day = _sum_by(silver.sales.where(F.col("sls_order_dt").isNotNull()),
+                      [fold("sls_prd_key").alias("k"), F.col("sls_order_dt").alias("d")])
+    versions = silver.products.select(
+        F.col("prd_id").alias("product_id"), F.col("prd_key").alias("product_key"),
+        F.col("prd_start_dt").alias("start_date"), F.col("prd_end_dt").alias("end_date")).distinct()
+    joined = valid_version_join(versions, per_day, fold("product_key"), F.col("k"), F.col("d"),
+                                F.col("start_date"), F.col("end_date"))
+    keys = ["product_id", "product_key", "start_date", "end_date"]
+    return joined.groupBy(*keys).agg(
+        F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("lines"),
+        F.sum("quantity").cast("bigint").alias("quantity"),
+        F.sum("sales_amount").cast("bigint").alias("sales_amount"),
+    )
