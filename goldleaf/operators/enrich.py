@@ -4,8 +4,8 @@ Keys compare ignoring letter case and trailing spaces (see ``fold``). The
 joins themselves carry no hint: both sides may grow with the data, and
 adaptive execution converts a join to a broadcast at run time when a side
 proves small, or splits a skewed partition of the left side when one key is
-hot. Where a side must not be shuffled, ``broadcast_when_bounded`` hints a
-broadcast only after proving the other side's size.
+hot. Where the larger side should not be shuffled, ``broadcast_when_bounded``
+hints the smaller side for broadcast only after proving its size.
 """
 
 from __future__ import annotations

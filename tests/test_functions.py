@@ -130,3 +130,17 @@ def test_int_to_date_can_fail_on_impossible_dates(spark):
     bad = spark.createDataFrame([(20230230,)], "x INT")
     with pytest.raises(PySparkException):
         bad.select(G.int_to_date("x", on_invalid="error")).collect()
+
+
+def test_join_operators_fold_keys_keep_unmatched_and_multiply(spark):
+    from goldleaf.operators import enrich, has_match, without_match
+
+    left = spark.createDataFrame([("k1",), ("K2 ",), (" k3",), (None,)], "lk STRING")
+    right = spark.createDataFrame([("K1",), ("k1  ",), ("k2",), (None,)], "rk STRING")
+    joined = enrich(left, right, F.col("lk"), F.col("rk"))
+    got = sorted(((r.lk, r.rk) for r in joined.collect()), key=repr)
+    assert got == sorted([("k1", "K1"), ("k1", "k1  "), ("K2 ", "k2"), (" k3", None), (None, None)], key=repr)
+    flags = {r.lk: r.m for r in has_match(left, right, F.col("lk"), F.col("rk"), "m").collect()}
+    assert flags == {"k1": True, "K2 ": True, " k3": False, None: False}
+    missing = sorted((r.lk for r in without_match(left, right, F.col("lk"), F.col("rk")).collect()), key=repr)
+    assert missing == sorted([" k3", None], key=repr)
