@@ -93,3 +93,11 @@ def test_customer_upsert_rewrites_only_touched_buckets(spark, scratch):
     assert sorted(per_batch.values()) == [1, 16]
     rows = {r.cst_id: r for r in final.collect()}
     assert len(rows) == 200 and rows[7].cst_firstname == "New"
+
+
+def test_incremental_sales_on_an_empty_source(spark, scratch):
+    folder = f"{scratch}/stream_empty"
+    spark.createDataFrame([], BRONZE_DDL["crm_sales_details"]).write.mode("overwrite").parquet(
+        f"{folder}/crm_sales_details.parquet")
+    out = streaming.incremental_sales_load(spark, folder)
+    assert out.count() == 0 and "dwh_create_date" in out.columns
