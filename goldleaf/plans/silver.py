@@ -32,6 +32,7 @@ from goldleaf.functions import (
     trim_spaces,
 )
 from goldleaf.operators import latest_per_key, with_next_value
+from goldleaf.operators.history import PLAIN_WINDOW_MAX_ROWS
 from goldleaf.sources.catalog import audit_stamp
 from goldleaf.sources.raw import CatalogTables, TableSet
 from goldleaf.settings import RunClock
@@ -39,6 +40,8 @@ from goldleaf.settings import RunClock
 CUSTOMER_TIE_BREAK = ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")
 PRODUCT_TIE_BREAK = ("prd_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_end_dt")
 NEXT_START = "__next_start"
+# Session setting: largest product table whose history uses the plain window.
+PLAIN_WINDOW_KEY = "goldleaf.plainWindowMaxRows"
 
 
 def _clock(clock: RunClock | None) -> RunClock:
@@ -86,7 +89,8 @@ def silver_products(raw: DataFrame, clock: RunClock | None = None) -> DataFrame:
     """
     start = F.col("prd_start_dt")
     order = [start.asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in PRODUCT_TIE_BREAK]
-    history = with_next_value(raw, fold("prd_key"), order, "prd_start_dt", NEXT_START)
+    plain_max = int(raw.sparkSession.conf.get(PLAIN_WINDOW_KEY, str(PLAIN_WINDOW_MAX_ROWS)))
+    history = with_next_value(raw, fold("prd_key"), order, "prd_start_dt", NEXT_START, plain_max_rows=plain_max)
     cleaned = history.select(
         "prd_id",
         derive_category_id("prd_key").alias("cat_id"),
