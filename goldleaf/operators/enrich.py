@@ -46,8 +46,10 @@ def without_match(left: DataFrame, right: DataFrame, left_key: Column, right_key
     return left.join(right, cond, "left_anti")
 
 
-# Largest side, in bytes, that a join may broadcast after its size is checked.
+# Largest side, in bytes, that a join may broadcast after its size is checked;
+# the session setting goldleaf.broadcastBudgetBytes overrides it.
 BROADCAST_BUDGET_BYTES = 64 * 1024 * 1024
+BROADCAST_BUDGET_KEY = "goldleaf.broadcastBudgetBytes"
 
 
 def row_width_bound(df: DataFrame, text_width: int) -> int:
@@ -60,7 +62,7 @@ def row_width_bound(df: DataFrame, text_width: int) -> int:
     return width
 
 
-def broadcast_when_bounded(df: DataFrame, text_width: int, budget: int = BROADCAST_BUDGET_BYTES) -> DataFrame:
+def broadcast_when_bounded(df: DataFrame, text_width: int, budget: int | None = None) -> DataFrame:
     """``df`` hinted for broadcast when its size is proven to fit ``budget``, else unchanged.
 
     Its rows are counted, stopping one past the limit; rows times the
@@ -70,6 +72,10 @@ def broadcast_when_bounded(df: DataFrame, text_width: int, budget: int = BROADCA
     which adaptive execution may still revise. The side is small whenever it
     is broadcast, so computing it again for the join costs little.
     """
+    if budget is None:
+        budget = int(df.sparkSession.conf.get(BROADCAST_BUDGET_KEY, str(BROADCAST_BUDGET_BYTES)))
     max_rows = budget // row_width_bound(df, text_width)
+    if max_rows <= 0:
+        return df
     rows = df.limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df

@@ -20,7 +20,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from goldleaf.operators.enrich import BROADCAST_BUDGET_BYTES, broadcast_when_bounded, row_width_bound
+from goldleaf.operators.enrich import (
+    BROADCAST_BUDGET_BYTES,
+    BROADCAST_BUDGET_KEY,
+    broadcast_when_bounded,
+    row_width_bound,
+)
 from goldleaf.plans.silver import SilverTables
 from goldleaf.schemas import TEXT_WIDTH
 from goldleaf.settings import Layers
@@ -107,11 +112,12 @@ def _broadcast_hints(spark: SparkSession, gold: str) -> str:
     loaded; each check is a bounded count of the dimension's two joined columns.
     """
     names = []
+    budget = int(spark.conf.get(BROADCAST_BUDGET_KEY, str(BROADCAST_BUDGET_BYTES)))
     for alias, view, cols in (("p", "dim_product", ("product_key", "product_name")),
                               ("c", "dim_customers", ("customer_id", "customer_number"))):
         side = spark.table(f"{gold}.{view}").select(*cols)
-        max_rows = BROADCAST_BUDGET_BYTES // row_width_bound(side, TEXT_WIDTH)
-        if side.limit(max_rows + 1).count() <= max_rows:
+        max_rows = budget // row_width_bound(side, TEXT_WIDTH)
+        if max_rows > 0 and side.limit(max_rows + 1).count() <= max_rows:
             names.append(f"BROADCAST({alias})")
     return f"/*+ {', '.join(names)} */" if names else ""
 

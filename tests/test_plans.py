@@ -83,3 +83,42 @@ def test_checked_broadcast_only_below_the_budget(spark):
         assert "BroadcastHashJoin" not in plan(facts.join(large, facts.k == large.id, "left"))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_partitioned_fact_join_splits_a_hot_product(spark, scratch):
+    import datetime as dt
+
+    from goldleaf.plans.gold import GoldTables
+    from goldleaf.plans.silver import SilverTables
+    from tests.fixtures import write_extracts
+
+    # Made-up extracts: product HOT carries a third of all sales lines.
+    products = [(i, f"AB-CD-P{i:04d}", f"Product {i}", 10, "M", dt.datetime(2020, 1, 1), None) for i in range(40)]
+    products.append((999, "AB-CD-HOT", "Hot product", 10, "M", dt.datetime(2020, 1, 1), None))
+    sales = [(f"SO{i}", "HOT" if i % 3 == 0 else f"P{i % 40:04d}", i % 50, 20240101, 20240102, 20240110, 10, 1, 10)
+             for i in range(30000)]
+    customers = [(i, f"CU{i}", "A", "B", "S", "F", dt.date(2020, 1, 1)) for i in range(50)]
+    tables = {"crm_prd_info": products, "crm_sales_details": sales, "crm_cust_info": customers,
+              "erp_cust_az12": [], "erp_loc_a101": [], "erp_px_cat_g1v2": [("AB_CD", "Bikes", "Road", "Yes")]}
+    folder = write_extracts(spark, f"{scratch}/hot_product", tables)
+    settings = {
+        "goldleaf.broadcastBudgetBytes": "0",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1024",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        fact = GoldTables(SilverTables(RawTables(spark, folder))).fact_sales
+        rows = fact.collect()
+        final = fact._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    assert len(rows) == len(sales)
+    assert "BroadcastHashJoin" not in final
+    assert "skew=true" in final
