@@ -424,3 +424,8 @@ def customers_by_country_gender(spark: SparkSession, source_dir: str) -> DataFra
 def sales_by_product_version(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales totals per distinct product version over its validity period."""
     return reports.sales_by_product_version(_silver(spark, source_dir))
+
+
+def repaired_sales_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of raw sales lines per product number whose amount or price needs repair."""
+    return reports.repaired_sales_by_product(RawTables(spark, source_dir).sales)

@@ -256,3 +256,24 @@ def sales_by_product_version(silver: SilverTables) -> DataFrame:
         F.sum("quantity").cast("bigint").alias("quantity"),
         F.sum("sales_amount").cast("bigint").alias("sales_amount"),
     )
+
+
+def repaired_sales_by_product(raw_sales: DataFrame) -> DataFrame:
+    """Share of raw sales lines per product number whose amount or price the cleaning repairs.
+
+    Product numbers compare ignoring case and trailing spaces and show their
+    smallest spelling; NULL numbers form one row. A line counts as repaired
+    when the silver rules replace its amount (NULL, not positive, or not
+    quantity times absolute price) or its price (NULL or not positive).
+    One aggregate with map-side partial counts.
+    """
+    sales, qty, price = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
+    amount_repaired = sales.isNull() | (sales <= 0) | (sales != qty * F.abs(price))
+    price_repaired = price.isNull() | (price <= 0)
+    counted = raw_sales.groupBy(fold("sls_prd_key").alias("k")).agg(
+        F.min("sls_prd_key").alias("sls_prd_key"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.coalesce(amount_repaired, F.lit(False)) | price_repaired).alias("repaired_lines"),
+    )
+    return counted.select("sls_prd_key", "lines", "repaired_lines",
+                          (F.col("repaired_lines") / F.col("lines")).alias("repaired_share"))
