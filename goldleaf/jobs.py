@@ -429,3 +429,8 @@ def sales_by_product_version(spark: SparkSession, source_dir: str) -> DataFrame:
 def repaired_sales_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of raw sales lines per product number whose amount or price needs repair."""
     return reports.repaired_sales_by_product(RawTables(spark, source_dir).sales)
+
+
+def customer_cohort_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales per registration-year cohort of cleaned customers and order year."""
+    return reports.customer_cohort_sales(_silver(spark, source_dir))

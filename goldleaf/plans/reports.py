@@ -277,3 +277,23 @@ def repaired_sales_by_product(raw_sales: DataFrame) -> DataFrame:
     )
     return counted.select("sls_prd_key", "lines", "repaired_lines",
                           (F.col("repaired_lines") / F.col("lines")).alias("repaired_share"))
+
+
+def customer_cohort_sales(silver: SilverTables) -> DataFrame:
+    """Customers with lines, lines and amount per registration-year cohort and order year.
+
+    Lines whose customer id matches a cleaned customer count; the cohort is
+    the year of that customer's (newest) registration date, NULL when it has
+    none, and NULL order dates form their own order year. Sales are summed per
+    customer and year first, so each joined row is one customer-year.
+    """
+    per_customer = _sum_by(silver.sales.where(F.col("sls_cust_id").isNotNull()),
+                           ["sls_cust_id", F.year("sls_order_dt").alias("order_year")])
+    cohorts = silver.customers.where(F.col("cst_id").isNotNull()).select(
+        "cst_id", F.year("cst_create_date").alias("cohort_year"))
+    joined = per_customer.join(cohorts, F.col("sls_cust_id") == F.col("cst_id"), "inner")
+    return joined.groupBy("cohort_year", "order_year").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.sum("sales_amount").cast("bigint").alias("sales_amount"),
+    )
