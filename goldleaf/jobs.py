@@ -434,3 +434,8 @@ def repaired_sales_by_product(spark: SparkSession, source_dir: str) -> DataFrame
 def customer_cohort_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales per registration-year cohort of cleaned customers and order year."""
     return reports.customer_cohort_sales(_silver(spark, source_dir))
+
+
+def product_cost_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each product version's cost next to the previous version's cost."""
+    return silver_plans.product_cost_history(RawTables(spark, source_dir).products)

@@ -181,3 +181,33 @@ class StoredSilver(CatalogTables):
         super().__init__(spark, database)
         self.raw = raw
         self.clock = _clock(clock)
+
+
+def product_cost_history(raw: DataFrame) -> DataFrame:
+    """Each product version with its cost and the cost of the version before it.
+
+    Versions form one history per raw, unsplit key (folded), ordered as in
+    ``silver_products``; the first version has no previous cost. Missing costs
+    count as 0, as in the cleaned table. The previous version is the next one
+    in reversed order, found with the same skew-safe operator as the end date.
+    """
+    start = F.col("prd_start_dt")
+    # Exact repeats are told apart by a row id, so both passes see one total order
+    # and each row's end date and previous cost come from the same neighbours.
+    row = F.col("__row")
+    forward = [start.asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in PRODUCT_TIE_BREAK] + [row.asc()]
+    backward = [start.desc_nulls_last()] + [F.col(c).desc_nulls_last() for c in PRODUCT_TIE_BREAK] + [row.desc()]
+    plain_max = int(raw.sparkSession.conf.get(PLAIN_WINDOW_KEY, str(PLAIN_WINDOW_MAX_ROWS)))
+    costed = raw.withColumn("__cost", fill_default("prd_cost", 0)).withColumn("__row", F.monotonically_increasing_id())
+    costed = with_next_value(costed, fold("prd_key"), backward, "__cost", "__previous_cost", plain_max_rows=plain_max)
+    costed = with_next_value(costed, fold("prd_key"), forward, "prd_start_dt", NEXT_START, plain_max_rows=plain_max)
+    return costed.select(
+        F.col("prd_id").alias("product_id"),
+        derive_category_id("prd_key").alias("category_id"),
+        derive_product_key("prd_key").alias("product_key"),
+        timestamp_to_date(start).alias("start_date"),
+        timestamp_to_date(NEXT_START).alias("end_date"),
+        F.col("__cost").alias("cost"),
+        F.col("__previous_cost").alias("previous_cost"),
+        (F.col("__cost") - F.col("__previous_cost")).alias("cost_change"),
+    )
