@@ -24,7 +24,7 @@ def derive_product_key(c: ColumnOrName = "prd_key") -> Column:
 def strip_prefix(c: ColumnOrName, prefix: str) -> Column:
     """Remove one leading ``prefix``, matched in any letter case."""
     c = _col(c)
-    return F.when(F.upper(c).startswith(prefix.upper()), F.substring(c, len(prefix) + 1, 1 << 30)).otherwise(c)
+    return F.when(F.upper(F.substring(c, 1, len(prefix))) == prefix.upper(), F.substring(c, len(prefix) + 1, 1 << 30)).otherwise(c)
 
 
 def remove_separator(c: ColumnOrName, separator: str = "-") -> Column:

@@ -2,21 +2,16 @@
 
 from goldleaf.operators.dedup import latest_per_key
 from goldleaf.operators.history import (
-    current_versions,
-    derive_validity_end,
     valid_version_join,
-    with_next_value,
+    with_neighbours,
 )
-from goldleaf.operators.enrich import broadcast_when_bounded, enrich, has_match, without_match
+from goldleaf.operators.enrich import enrich, has_match, without_match
 from goldleaf.operators.grouping import distinct_folded, duplicate_keys, sort_report
 from goldleaf.operators.topk import top_n_per_group
 from goldleaf.operators.profile import approx_distinct_profile, null_profile
 
 __all__ = [
     "approx_distinct_profile",
-    "broadcast_when_bounded",
-    "current_versions",
-    "derive_validity_end",
     "distinct_folded",
     "duplicate_keys",
     "enrich",
@@ -26,6 +21,6 @@ __all__ = [
     "sort_report",
     "top_n_per_group",
     "valid_version_join",
-    "with_next_value",
+    "with_neighbours",
     "without_match",
 ]

@@ -1,11 +1,9 @@
-"""Left equi-joins on folded keys, match tests, and a size-checked broadcast.
+"""Left equi-joins on folded keys, and match tests.
 
-Keys compare ignoring letter case and trailing spaces (see ``fold``). The
-joins themselves carry no hint: both sides may grow with the data, and
-adaptive execution converts a join to a broadcast at run time when a side
-proves small, or splits a skewed partition of the left side when one key is
-hot. Where the larger side should not be shuffled, ``broadcast_when_bounded``
-hints the smaller side for broadcast only after proving its size.
+Keys compare ignoring letter case and trailing spaces (see ``fold``). The joins
+carry no hints: both sides may grow with the data, and adaptive execution
+broadcasts a side that proves small at run time, or splits a skewed partition
+when one key is hot.
 """
 
 from __future__ import annotations
@@ -44,38 +42,3 @@ def without_match(left: DataFrame, right: DataFrame, left_key: Column, right_key
     """Left rows whose key matches no right row (NULL keys included)."""
     cond = fold(left_key) == fold(right_key) if fold_keys else left_key == right_key
     return left.join(right, cond, "left_anti")
-
-
-# Largest side, in bytes, that a join may broadcast after its size is checked;
-# the session setting goldleaf.broadcastBudgetBytes overrides it.
-BROADCAST_BUDGET_BYTES = 64 * 1024 * 1024
-BROADCAST_BUDGET_KEY = "goldleaf.broadcastBudgetBytes"
-
-
-def row_width_bound(df: DataFrame, text_width: int) -> int:
-    """Upper bound of one row's size in bytes, given text of at most ``text_width`` characters."""
-    from pyspark.sql.types import StringType
-
-    width = 16
-    for field in df.schema.fields:
-        width += 8 + (4 * text_width if isinstance(field.dataType, StringType) else 0)
-    return width
-
-
-def broadcast_when_bounded(df: DataFrame, text_width: int, budget: int | None = None) -> DataFrame:
-    """``df`` hinted for broadcast when its size is proven to fit ``budget``, else unchanged.
-
-    Its rows are counted, stopping one past the limit; rows times the
-    row-width bound of its schema is an upper bound of its size. Below the
-    budget the join ships the side to every task instead of shuffling the
-    other, larger side; above it the join stays a partitioned sort-merge join,
-    which adaptive execution may still revise. The side is small whenever it
-    is broadcast, so computing it again for the join costs little.
-    """
-    if budget is None:
-        budget = int(df.sparkSession.conf.get(BROADCAST_BUDGET_KEY, str(BROADCAST_BUDGET_BYTES)))
-    max_rows = budget // row_width_bound(df, text_width)
-    if max_rows <= 0:
-        return df
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df

@@ -1,98 +1,38 @@
-"""Type-2 version history: validity ends, current versions, point-in-time lookup."""
+"""Type-2 version history: validity ends, point-in-time lookup."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def derive_validity_end(start: Column, partition: Sequence[Column], order: Sequence[Column]) -> Column:
-    """The next version's start within ``partition`` in ``order``; NULL for the last.
+def with_neighbours(df: DataFrame, key: Column, start: str, ties: Sequence[str], value: str,
+                    next_start: str, previous_value: str) -> DataFrame:
+    """Add the next version's ``start`` and the previous version's ``value`` within each key.
 
-    No day is subtracted: a version is valid on ``[start, end)``. This is the
-    plain window form; ``with_next_value`` computes the same column without
-    gathering any one key's rows in a single task.
+    Versions are ordered by ``start`` and then ``ties``, NULLs first; NULL keys
+    form one group. Equal to ``lead`` and ``lag`` over the whole key, but each
+    calendar month of a key is sorted by itself, so a key with very many
+    versions is spread over tasks. A month's first and last version continue
+    into the neighbouring months of the same key, of which one row each is kept.
     """
-    return F.lead(start).over(Window.partitionBy(*partition).orderBy(*order))
-
-
-# Inputs up to this many rows take the plain window: even if every row had the
-# same key, one task sorts and scans them comfortably (the window spills).
-PLAIN_WINDOW_MAX_ROWS = 5_000_000
-
-
-def with_next_value(df: DataFrame, key: Column, order: Sequence[Column], value: str, output: str,
-                    chunks: int | None = None, plain_max_rows: int = PLAIN_WINDOW_MAX_ROWS) -> DataFrame:
-    """Add ``output``: ``value`` of the next row of the same key in ``order`` (NULL for the last).
-
-    Equal to ``lead(value) OVER (PARTITION BY key ORDER BY order)``, with
-    NULL keys forming one group, but safe when one key holds a large share of
-    the rows. Rows are range-partitioned on (key, order) into ``chunks``
-    consecutive pieces, so a hot key is cut into chunks of bounded size, and
-    the pieces are checkpointed to the shared checkpoint folder so that every
-    later step reads the same rows in the same pieces. The next value is
-    found within each piece; a piece's last row continues into the next
-    non-empty piece only if that piece starts with the same key. That needs
-    one head row per piece: at most ``chunks`` rows, broadcast to every row.
-    ``order`` must be a total order up to exact duplicates.
-
-    Inputs of at most ``plain_max_rows`` rows (a bounded count; answered
-    from file footers for a raw Parquet table) use the plain window instead,
-    which is cheaper when no group can be large.
-    """
-    if df.limit(plain_max_rows + 1).count() <= plain_max_rows:
-        return df.withColumn(output, F.lead(value).over(Window.partitionBy(key).orderBy(*order)))
-    spark = df.sparkSession
-    chunks = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    k, chunk, more = "__key", "__chunk", "__has_next"
-    ordering = [F.col(k).asc_nulls_first(), *order]
-    pieces = (df.withColumn(k, key)
-              .repartitionByRange(chunks, *ordering)
-              .withColumn(chunk, F.spark_partition_id()))
-    pieces = checkpointed(pieces)
-
-    within = Window.partitionBy(chunk).orderBy(*ordering)
-    same_key = Window.partitionBy(chunk, k).orderBy(*order)
-    local = (pieces.withColumn(output, F.lead(value).over(same_key))
-             .withColumn(more, F.lead(F.lit(True)).over(same_key).isNotNull()))
-    heads = (pieces.withColumn("__pos", F.row_number().over(within)).where(F.col("__pos") == 1)
-             .select(F.col(chunk).alias("__hc"), F.col(k).alias("__hk"), F.col(value).alias("__hv")))
-    # One row per piece: the head of the next non-empty piece after each piece.
-    following = Window.orderBy("__hc")
-    heads = heads.select("__hc", F.lead("__hk").over(following).alias("__nk"),
-                         F.lead("__hv").over(following).alias("__nv"),
-                         F.lead(F.lit(True)).over(following).isNotNull().alias("__has_following"))
-    joined = local.join(F.broadcast(heads), F.col(chunk) == F.col("__hc"), "left")
-    continues = F.coalesce(F.col("__has_following") & F.col("__nk").eqNullSafe(F.col(k)), F.lit(False))
-    result = joined.withColumn(output, F.when(F.col(more), F.col(output)).when(continues, F.col("__nv")))
-    return result.drop(k, chunk, more, "__hc", "__nk", "__nv", "__has_following")
-
-
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared checkpoint folder, with its lineage cut.
-
-    Uses the folder the cluster names in ``spark.checkpoint.dir``; only when
-    the session has none is one set under the shared state folder.
-    """
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        from goldleaf.settings import state_root
-        sc.setCheckpointDir(f"{state_root(df.sparkSession)}/checkpoints")
-    # Persisted while checkpointing, so that writing the checkpoint files does
-    # not compute the input a second time.
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
-
-
-def current_versions(df: DataFrame, end_col: str = "prd_end_dt") -> DataFrame:
-    """Versions that have no end yet."""
-    return df.where(F.col(end_col).isNull())
+    rows = df.withColumn("__key", key).withColumn("__month", F.date_trunc("month", start))
+    order = [F.col(c).asc_nulls_first() for c in (start, *ties)]
+    last = F.max(F.struct(start, *ties, F.col(value).alias("__value")))
+    months = rows.groupBy("__key", "__month").agg(F.min(start).alias("__first"), last.alias("__last"))
+    by_month = Window.partitionBy("__key").orderBy(F.col("__month").asc_nulls_first())
+    months = months.select(
+        F.col("__key").alias("__k"), F.col("__month").alias("__m"),
+        F.lead("__first").over(by_month).alias("__after"), F.lag("__last.__value").over(by_month).alias("__before"))
+    same = F.col("__key").eqNullSafe(F.col("__k")) & F.col("__month").eqNullSafe(F.col("__m"))
+    within = Window.partitionBy("__key", "__month").orderBy(*order)
+    is_last, is_first = (f(F.lit(True)).over(within).isNull() for f in (F.lead, F.lag))
+    return rows.join(months, same).select(
+        *[F.col(c) for c in df.columns],
+        F.when(is_last, F.col("__after")).otherwise(F.lead(start).over(within)).alias(next_start),
+        F.when(is_first, F.col("__before")).otherwise(F.lag(value).over(within)).alias(previous_value))
 
 
 def valid_version_join(facts: DataFrame, versions: DataFrame, fact_key: Column, version_key: Column,

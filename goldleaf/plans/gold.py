@@ -20,14 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from goldleaf.operators.enrich import (
-    BROADCAST_BUDGET_BYTES,
-    BROADCAST_BUDGET_KEY,
-    broadcast_when_bounded,
-    row_width_bound,
-)
 from goldleaf.plans.silver import SilverTables
-from goldleaf.schemas import TEXT_WIDTH
 from goldleaf.settings import Layers
 from goldleaf.sources.catalog import publish_view
 
@@ -65,7 +58,7 @@ WHERE p.prd_end_dt IS NULL
 """
 
 FACT_SALES_SQL = """
-SELECT {hints}
+SELECT
     s.sls_ord_num       AS order_number,
     s.sls_prd_key       AS product_key,
     p.product_name      AS product_name,
@@ -101,27 +94,10 @@ def dim_product(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 def fact_sales(sales: DataFrame, dim_product_df: DataFrame, dim_customers_df: DataFrame) -> DataFrame:
     """Sales fact: every cleaned line with its current product name and customer number."""
-    return _sql(FACT_SALES_SQL.replace("{hints}", ""), sales=sales, dim_product=dim_product_df,
+    return _sql(FACT_SALES_SQL, sales=sales, dim_product=dim_product_df,
                 dim_customers=dim_customers_df)
 
 
-def _broadcast_hints(spark: SparkSession, gold: str) -> str:
-    """Broadcast hints for the fact view's dimensions whose size is proven small now.
-
-    Checked when the views are published, right after the silver tables were
-    loaded; each check is a bounded count of the dimension's two joined columns.
-    """
-    names = []
-    budget = int(spark.conf.get(BROADCAST_BUDGET_KEY, str(BROADCAST_BUDGET_BYTES)))
-    for alias, view, cols in (("p", "dim_product", ("product_key", "product_name")),
-                              ("c", "dim_customers", ("customer_id", "customer_number"))):
-        side = spark.table(f"{gold}.{view}").select(*cols)
-        max_rows = budget // row_width_bound(side, TEXT_WIDTH)
-        if max_rows > 0 and side.limit(max_rows + 1).count() <= max_rows:
-            names.append(f"BROADCAST({alias})")
-    return f"/*+ {', '.join(names)} */" if names else ""
-
-
 class GoldTables:
     """Lazy gold DataFrames over a set of silver tables."""
 
@@ -139,23 +115,14 @@ class GoldTables:
 
     @property
     def fact_sales(self) -> DataFrame:
-        """The fact over lazily built dimensions.
-
-        Each dimension is reduced to the two columns the fact reads and
-        broadcast when its size is proven small (see
-        ``broadcast_when_bounded``), so the sales lines are not shuffled to
-        meet it; a large dimension is joined by partitions instead.
-        """
-        products = broadcast_when_bounded(self.dim_product.select("product_key", "product_name"), TEXT_WIDTH)
-        customers = broadcast_when_bounded(self.dim_customers.select("customer_id", "customer_number"), TEXT_WIDTH)
-        return fact_sales(self.silver.sales, products, customers)
+        """The fact over lazily built dimensions."""
+        return fact_sales(self.silver.sales, self.dim_product, self.dim_customers)
 
 
 def publish_gold_views(spark: SparkSession, layers: Layers | None = None) -> list[str]:
     """Create or replace the three permanent gold views over the silver tables.
 
-    The fact view reads the two dimension views; it carries a broadcast hint
-    for each dimension proven small at publish time. Returns the view names.
+    The fact view reads the two dimension views. Returns the view names.
     """
     layers = layers or Layers.from_session(spark)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {layers.gold}")
@@ -172,7 +139,7 @@ def publish_gold_views(spark: SparkSession, layers: Layers | None = None) -> lis
         publish_view(spark, f"{gold}.{view}", text)
         names.append(f"{gold}.{view}")
     fact = FACT_SALES_SQL.format(
-        hints=_broadcast_hints(spark, gold), sales=f"{silver}.crm_sales_details",
+        sales=f"{silver}.crm_sales_details",
         dim_product=f"{gold}.dim_product", dim_customers=f"{gold}.dim_customers")
     publish_view(spark, f"{gold}.fact_sales", fact)
     names.append(f"{gold}.fact_sales")

@@ -12,8 +12,8 @@ from __future__ import annotations
 
 import time
 from collections.abc import Iterable
+from uuid import uuid4
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,13 +21,14 @@ from goldleaf.plans import quality
 from goldleaf.plans.gold import GOLD_VIEWS, publish_gold_views
 from goldleaf.plans.silver import SILVER_BUILDS, StoredSilver
 from goldleaf.schemas import BRONZE_DDL, SILVER_DDL, SOURCE_TABLES
-from goldleaf.settings import Layers, RunClock
+from goldleaf.settings import Layers, RunClock, state_root
 from goldleaf.sources import csv_lines
 from goldleaf.sources.catalog import create_layers, full_refresh, wall_clock
 from goldleaf.sources.raw import CatalogTables, TableSet
 
 SILVER_LOG_DDL = "table_name STRING, rows_in BIGINT, rows_out BIGINT, status STRING, message STRING"
 SILVER_RUN_LOG_DDL = f"{SILVER_LOG_DDL}, seconds DOUBLE, error_condition STRING, sql_state STRING"
+BRONZE_TIMES_DDL = "table_name STRING, rows_loaded BIGINT, seconds DOUBLE"
 GOLD_LOG_DDL = "view_name STRING, row_count BIGINT"
 REFRESH_DDL = "layer STRING, table_name STRING, row_count BIGINT"
 LOAD_LOG_TABLE = "load_log"
@@ -60,25 +61,30 @@ def load_bronze(spark: SparkSession, lines: DataFrame, layers: Layers | None = N
     contents. Otherwise each bronze table is replaced by the loaded rows of
     all its files.
 
-    The classified lines are persisted for the eight writes that read them;
-    a lost executor's blocks are recomputed from the landed lines.
+    The parsed lines are written once to the shared state folder, a folder for
+    each target table, so each table's load reads only its own. How long each
+    table took is kept in ``{bronze}.load_times``.
     """
     layers = ensure_layers(spark, layers)
-    staged = csv_lines.stage_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        log_table = f"{layers.bronze}.{LOAD_LOG_TABLE}"
-        full_refresh(csv_lines.file_log(staged, max_rejected), log_table, csv_lines.LOG_DDL)
-        full_refresh(csv_lines.rejected_lines(staged), f"{layers.bronze}.{REJECTS_TABLE}",
-                     csv_lines.REJECTS_DDL)
-        log = spark.table(log_table)
-        failed = [r.file_path for r in log.where(F.col("status") == "failed").select("file_path").limit(20).collect()]
-        if failed:
-            raise LoadError(f"bronze load failed: too many rejected lines in {', '.join(failed)}", log)
-        for table in BRONZE_DDL:
-            full_refresh(csv_lines.loaded_rows(staged, table), f"{layers.bronze}.{table}", BRONZE_DDL[table],
-                         check_width=True)
-    finally:
-        staged.unpersist()
+    parsed = csv_lines.stage_lines(lines)
+    path = f"{state_root(spark)}/parsed-lines-{uuid4().hex}"
+    parsed.write.partitionBy("table_name").parquet(path)
+    staged = spark.read.schema(parsed.schema).parquet(path)
+    log_table = f"{layers.bronze}.{LOAD_LOG_TABLE}"
+    full_refresh(csv_lines.file_log(staged, max_rejected), log_table, csv_lines.LOG_DDL)
+    full_refresh(csv_lines.rejected_lines(staged), f"{layers.bronze}.{REJECTS_TABLE}",
+                 csv_lines.REJECTS_DDL)
+    log = spark.table(log_table)
+    failed = [r.file_path for r in log.where(F.col("status") == "failed").select("file_path").collect()]
+    if failed:
+        raise LoadError(f"bronze load failed: too many rejected lines in {', '.join(failed)}", log)
+    times = []
+    for table in BRONZE_DDL:
+        started = time.perf_counter()
+        rows = full_refresh(csv_lines.loaded_rows(staged, table), f"{layers.bronze}.{table}", BRONZE_DDL[table],
+                     check_width=True)
+        times.append((table, rows, time.perf_counter() - started))
+    full_refresh(spark.createDataFrame(times, BRONZE_TIMES_DDL), f"{layers.bronze}.load_times", BRONZE_TIMES_DDL)
     return log
 
 
@@ -92,12 +98,12 @@ def refresh_silver_table(spark: SparkSession, name: str, df: DataFrame, layers:
 
 
 def _error_details(exc: Exception) -> tuple[str | None, str | None, str]:
-    """Error condition, SQL state and first message line of a failure."""
+    """Error condition, SQL state and message of a failure."""
     condition = getattr(exc, "getCondition", None) or getattr(exc, "getErrorClass", None)
     state = getattr(exc, "getSqlState", None)
     return (condition() if callable(condition) else None,
             state() if callable(state) else None,
-            str(exc).strip().splitlines()[0][:1000] if str(exc).strip() else type(exc).__name__)
+            str(exc).strip() or type(exc).__name__)
 
 
 def load_silver(spark: SparkSession, raw: TableSet, clock: RunClock | None = None, layers: Layers | None = None,

@@ -31,8 +31,7 @@ from goldleaf.functions import (
     timestamp_to_date,
     trim_spaces,
 )
-from goldleaf.operators import latest_per_key, with_next_value
-from goldleaf.operators.history import PLAIN_WINDOW_MAX_ROWS
+from goldleaf.operators import latest_per_key, with_neighbours
 from goldleaf.sources.catalog import audit_stamp
 from goldleaf.sources.raw import CatalogTables, TableSet
 from goldleaf.settings import RunClock
@@ -41,7 +40,6 @@ CUSTOMER_TIE_BREAK = ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_s
 PRODUCT_TIE_BREAK = ("prd_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_end_dt")
 NEXT_START = "__next_start"
 # Session setting: largest product table whose history uses the plain window.
-PLAIN_WINDOW_KEY = "goldleaf.plainWindowMaxRows"
 
 
 def _clock(clock: RunClock | None) -> RunClock:
@@ -77,6 +75,13 @@ def silver_customers(raw: DataFrame, clock: RunClock | None = None) -> DataFrame
     return clean_customers(latest_registration(raw), _clock(clock).loaded_at)
 
 
+def _product_history(raw: DataFrame) -> DataFrame:
+    """The raw versions with the start of the next one and the cost of the previous one of the same raw key."""
+    costed = raw.withColumn("__cost", fill_default("prd_cost", 0))
+    return with_neighbours(costed, fold("prd_key"), "prd_start_dt", PRODUCT_TIE_BREAK, "__cost",
+                           NEXT_START, "__previous_cost")
+
+
 def silver_products(raw: DataFrame, clock: RunClock | None = None) -> DataFrame:
     """Split the key, fill cost, decode the line and rebuild validity dates.
 
@@ -85,12 +90,10 @@ def silver_products(raw: DataFrame, clock: RunClock | None = None) -> DataFrame:
     computed from the raw columns before the key is shortened, so versions of
     different products that share a short key never merge. Every row is kept.
     The next start is found without gathering one key's versions in a single
-    task (see ``with_next_value``).
+    task (see ``with_neighbours``).
     """
     start = F.col("prd_start_dt")
-    order = [start.asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in PRODUCT_TIE_BREAK]
-    plain_max = int(raw.sparkSession.conf.get(PLAIN_WINDOW_KEY, str(PLAIN_WINDOW_MAX_ROWS)))
-    history = with_next_value(raw, fold("prd_key"), order, "prd_start_dt", NEXT_START, plain_max_rows=plain_max)
+    history = _product_history(raw)
     cleaned = history.select(
         "prd_id",
         derive_category_id("prd_key").alias("cat_id"),
@@ -188,19 +191,10 @@ def product_cost_history(raw: DataFrame) -> DataFrame:
 
     Versions form one history per raw, unsplit key (folded), ordered as in
     ``silver_products``; the first version has no previous cost. Missing costs
-    count as 0, as in the cleaned table. The previous version is the next one
-    in reversed order, found with the same skew-safe operator as the end date.
+    count as 0, as in the cleaned table.
     """
     start = F.col("prd_start_dt")
-    # Exact repeats are told apart by a row id, so both passes see one total order
-    # and each row's end date and previous cost come from the same neighbours.
-    row = F.col("__row")
-    forward = [start.asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in PRODUCT_TIE_BREAK] + [row.asc()]
-    backward = [start.desc_nulls_last()] + [F.col(c).desc_nulls_last() for c in PRODUCT_TIE_BREAK] + [row.desc()]
-    plain_max = int(raw.sparkSession.conf.get(PLAIN_WINDOW_KEY, str(PLAIN_WINDOW_MAX_ROWS)))
-    costed = raw.withColumn("__cost", fill_default("prd_cost", 0)).withColumn("__row", F.monotonically_increasing_id())
-    costed = with_next_value(costed, fold("prd_key"), backward, "__cost", "__previous_cost", plain_max_rows=plain_max)
-    costed = with_next_value(costed, fold("prd_key"), forward, "prd_start_dt", NEXT_START, plain_max_rows=plain_max)
+    costed = _product_history(raw)
     return costed.select(
         F.col("prd_id").alias("product_id"),
         derive_category_id("prd_key").alias("category_id"),

@@ -1,8 +1,10 @@
 """Layer databases and tables in the session catalog.
 
-Tables are managed Parquet tables in the catalog's warehouse location, which
-on a cluster is shared storage. Writes are full refreshes: the table is
-replaced by the new rows, so a rerun never duplicates data.
+Tables are Parquet tables that name their folder below their database's
+location, which on a cluster is shared storage. A catalog that forgets its
+tables between processes therefore finds their files again. Writes are full
+refreshes: the table is replaced by the new rows, so a rerun never duplicates
+data.
 """
 
 from __future__ import annotations
@@ -17,19 +19,26 @@ from goldleaf.schemas import BRONZE_DDL, SILVER_DDL, TEXT_WIDTH, schema_of
 from goldleaf.settings import Layers
 
 
+def ensure_table(spark: SparkSession, table: str, ddl: str) -> None:
+    """Create ``database.table`` unless the catalog knows it, over the files it may already have."""
+    database, name = table.rsplit(".", 1)
+    location = spark.catalog.getDatabase(database).locationUri.rstrip("/")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl}) USING parquet LOCATION '{location}/{name}'")
+
+
 def create_layers(spark: SparkSession, layers: Layers | None = None, reset: bool = False) -> Layers:
     """Create the three layer databases and the twelve typed tables if missing.
 
-    With ``reset=True`` existing tables are dropped and recreated empty.
+    With ``reset=True`` the twelve tables are emptied, whatever they held.
     """
     layers = layers or Layers.from_session(spark)
     for db in (layers.bronze, layers.silver, layers.gold):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
     for db, ddls in ((layers.bronze, BRONZE_DDL), (layers.silver, SILVER_DDL)):
         for table, ddl in ddls.items():
+            ensure_table(spark, f"{db}.{table}", ddl)
             if reset:
-                spark.sql(f"DROP TABLE IF EXISTS {db}.{table}")
-            spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.{table} ({ddl}) USING parquet")
+                full_refresh(spark.createDataFrame([], schema_of(ddl)), f"{db}.{table}", ddl)
     return layers
 
 
@@ -59,27 +68,22 @@ def audit_stamp(df: DataFrame, loaded_at: dt.datetime, column: str = "dwh_create
     return df.withColumn(column, wall_clock(loaded_at))
 
 
-def full_refresh(df: DataFrame, table: str, ddl: str | None = None, check_width: bool = False) -> int:
+def full_refresh(df: DataFrame, table: str, ddl: str, check_width: bool = False) -> int:
     """Replace the contents of ``table`` with ``df`` and return the rows written.
 
     The row count is observed while writing (no second pass over the data).
     The refresh is not atomic: after a failed write the table may be empty,
     and rerunning the load restores it.
-    When ``ddl`` is given the table is created first if it does not exist and
-    rows are conformed to it; ``check_width`` also enforces the text width of
-    layer tables.
+    The table is created first if it does not exist, and rows are conformed to
+    ``ddl``; ``check_width`` also enforces the text width of layer tables.
     """
     spark = df.sparkSession
-    if ddl is not None:
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl}) USING parquet")
-        df = conform_schema(df, schema_of(ddl), check_width=check_width)
+    ensure_table(spark, table, ddl)
+    df = conform_schema(df, schema_of(ddl), check_width=check_width)
     observation = Observation()
     observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
     try:
-        if spark.catalog.tableExists(table):
-            observed.write.insertInto(table, overwrite=True)
-        else:
-            observed.write.mode("overwrite").format("parquet").saveAsTable(table)
+        observed.write.insertInto(table, overwrite=True)
     finally:
         # An overwrite that failed midway may already have removed the old
         # files; drop cached listings so readers see the table as it is.

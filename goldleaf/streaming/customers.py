@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from goldleaf.functions import decode_crm_gender, decode_marital_status, trim_spaces
 from goldleaf.plans.silver import latest_registration
 from goldleaf.schemas import BRONZE_DDL, column_names
-from goldleaf.streaming.common import read_raw_stream, stream_home
+from goldleaf.streaming.common import publish_cleaned, read_raw_stream, stream_home
 
 JOB = "customer_upsert_stream"
 RAW_COLUMNS = column_names(BRONZE_DDL["crm_cust_info"])
@@ -121,7 +121,9 @@ def customer_upsert_stream(spark: SparkSession, source_dir: str, state: str | No
     latest = newest_versions(spark, state)
     if latest is None:
         latest = spark.read.schema(STATE_DDL).parquet(state).drop("bucket", "batch_id")
-    return cleaned_customers(latest)
+    cleaned = cleaned_customers(latest)
+    publish_cleaned(cleaned, "crm_cust_info")
+    return cleaned
 
 
 __all__ = ["cleaned_customers", "customer_upsert_stream", "merge_registrations", "newest_versions"]

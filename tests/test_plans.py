@@ -52,35 +52,38 @@ def test_sales_reports_aggregate_before_joining(spark, data_dir):
     assert join_at > 0 and "Aggregate" in optimized[join_at:]
 
 
-def test_next_value_matches_plain_window_with_a_hot_key(spark):
+def test_neighbours_match_plain_window_with_a_hot_key(spark):
+    import datetime as dt
+
     from pyspark.sql import Window
     from pyspark.sql import functions as F
 
-    from goldleaf.operators import with_next_value
+    from goldleaf.operators import with_neighbours
 
-    # Made-up versions: one key holds most rows, NULL keys and NULL values included.
-    rows = [("HOT", i, i % 7 if i % 5 else None) for i in range(400)]
-    rows += [(None, i, i) for i in range(30)] + [("a", 1, 5), ("a", 1, 5), ("b", 2, None), ("c", 3, 1)]
-    df = spark.createDataFrame(rows, "k STRING, o INT, v INT")
-    order = [F.col("o").asc_nulls_first(), F.col("v").asc_nulls_first()]
-    fast = with_next_value(df, F.col("k"), order, "v", "nxt", chunks=7, plain_max_rows=10)
-    plain = df.withColumn("nxt", F.lead("v").over(Window.partitionBy("k").orderBy(*order)))
-    assert sorted(map(tuple, fast.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+    # Made-up versions: one key holds most rows; NULL keys, starts and values, ties and repeats included.
+    day = lambda i: dt.datetime(2020, 1, 1) + dt.timedelta(days=i)
+    rows = [("HOT", day(i // 2 * 9) if i % 11 else None, i % 7, i % 5 or None) for i in range(400)]
+    rows += [(None, day(i), i, i) for i in range(60)] + [("a", day(1), 5, 5)] * 2 + [("b", None, 2, None), ("c", day(3), 1, 1)]
+    df = spark.createDataFrame(rows, "k STRING, start TIMESTAMP_NTZ, tie INT, v INT")
+    found = with_neighbours(df, F.col("k"), "start", ["tie", "v"], "v", "next", "previous")
+    order = Window.partitionBy("k").orderBy(*[F.col(c).asc_nulls_first() for c in ("start", "tie", "v")])
+    plain = df.withColumn("next", F.lead("start").over(order)).withColumn("previous", F.lag("v").over(order))
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
 
 
-def test_checked_broadcast_only_below_the_budget(spark):
-    from pyspark.sql import functions as F
-
-    from goldleaf.operators import broadcast_when_bounded
+def test_fact_view_published_over_empty_tables_forces_no_broadcast(spark):
+    from goldleaf.plans.gold import publish_gold_views
+    from goldleaf.settings import Layers
+    from goldleaf.sources import create_layers
 
-    big = spark.range(1000).withColumn("s", F.lit("x"))
-    small = broadcast_when_bounded(big, 50, budget=10_000_000)
-    large = broadcast_when_bounded(big, 50, budget=10_000)
-    facts = spark.range(10).withColumnRenamed("id", "k")
+    layers = create_layers(spark, Layers("empty_bronze", "empty_silver", "empty_gold"), reset=True)
+    publish_gold_views(spark, layers)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        assert "BroadcastHashJoin" in plan(facts.join(small, facts.k == small.id, "left"))
-        assert "BroadcastHashJoin" not in plan(facts.join(large, facts.k == large.id, "left"))
+        fact = spark.table("empty_gold.fact_sales")
+        assert fact.count() == 0
+        assert "BROADCAST" not in spark.sql("SHOW CREATE TABLE empty_gold.fact_sales").first()[0].upper()
+        assert "BroadcastHashJoin" not in plan(fact)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
