@@ -13,7 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from goldleaf.llm import (
-    conversations, decontamination, near_duplicates, packing, quality, secrets, sharding, storage, token_codes, toxicity)
+    conversations, decontamination, near_duplicates, packing, quality, repeated_text, secrets, sharding, storage,
+    token_codes, toxicity)
 
 
 def _read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -63,6 +64,11 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     return decontamination.find_leaks(_read(spark, source_dir, "documents"), _read(spark, source_dir, "benchmark"))
 
 
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each document is left without passages that earlier documents have."""
+    return repeated_text.remove_repeated_text(_read(spark, source_dir, "documents")).drop("kept")
+
+
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Word, symbol and repetition counts of each document, and whether the line rules keep it."""
     return quality.measure_quality(_read(spark, source_dir, "documents")).drop("kept_text")
