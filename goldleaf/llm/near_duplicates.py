@@ -208,7 +208,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``class_id`` of each document: the smallest ``doc_id`` of its group.
 
     Groups are what links of at least ``SIMILARITY`` connect; equal texts always
-    are linked. Null and empty texts count as equal. ``doc_id`` is unique; rows
+    are linked. Null, empty and blank texts count as equal. ``doc_id`` is unique; rows
     without one keep a null class.
     """
     signed = stored(docs.select("doc_id", "text").mapInArrow(

@@ -49,7 +49,7 @@ def _pieces(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     """All strings of the texts as pieces: minimizer, text number, first byte in the joined data, number of strings."""
     data = np.frombuffer(b"".join(texts), np.uint8)
     if len(data) < LENGTH:
-        return data, *[np.zeros(0, np.int64)] * 4
+        return data, np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3
     low, width, grams = _hashes(data, GRAM), 1, LENGTH - GRAM + 1
     while 2 * width <= grams:
         low, width = np.minimum(low[:-width], low[width:]), 2 * width

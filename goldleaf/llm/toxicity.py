@@ -27,8 +27,8 @@ DIMENSIONS = 8
 SHORTEST, LONGEST = 3, 6
 PASSAGE = 8
 ROUNDS, EPOCHS, BATCH, RATE = 4, 3, 256, 0.5
-# Labelled documents used to fit the model, half of each class where there are enough.
-MAX_EXAMPLES = 4000
+# Labelled documents used to fit the model, a quarter of them toxic where there are enough.
+MAX_EXAMPLES = 6000
 THRESHOLD = 0.3
 MAX_WORDS = 500_000
 
@@ -121,7 +121,8 @@ def fit(texts: list[str], labels: list[int]) -> tuple[np.ndarray, float]:
 def training_rows(docs: DataFrame, labels: DataFrame, most: int = MAX_EXAMPLES) -> tuple[list[str], list[int]]:
     """Texts and labels of at most ``most`` labelled documents, chosen by a hash of their ids."""
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    ranked = [known.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most // 2) for c in (0, 1)]
+    ranked = [known.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
+              for c, n in ((0, most - most // 4), (1, most // 4))]
     rows = docs.select("doc_id", "text").join(F.broadcast(ranked[0].unionAll(ranked[1])), "doc_id")
     found = sorted((r["doc_id"], r["text"] or "", int(r["toxic"])) for r in rows.select("doc_id", "text", "toxic").collect())
     return [text for _, text, _ in found], [label for _, _, label in found]
