@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ DIMENSIONS = 8
 SHORTEST, LONGEST = 3, 6
 PASSAGE = 8
 ROUNDS, EPOCHS, BATCH, RATE = 4, 3, 256, 0.5
+# Small samples are gone through more often, up to this many batches a round.
+LEAST_BATCHES = 100
 # Labelled documents used to fit the model, a quarter of them toxic where there are enough.
 MAX_EXAMPLES = 6000
 THRESHOLD = 0.3
@@ -40,17 +43,22 @@ def ngrams(word: str) -> list[int]:
     return [zlib.crc32(part.encode("utf-8", "replace")) % BUCKETS for part in sorted(parts)]
 
 
+def words_of(text: str) -> list[str]:
+    """The words of a text, a word that repeats at once taken once; an empty text has an empty word."""
+    return [word for word, _ in groupby(text.split())] or [""]
+
+
 def _passages(n: int) -> np.ndarray:
     """Where passages of a text of ``n`` words start; each covers the next ``PASSAGE`` words, every second half."""
     return np.arange(0, max(n - PASSAGE // 2, 1), PASSAGE // 2)
 
 
 def passage_logits(word_scores: np.ndarray) -> np.ndarray:
-    """Average word score of each passage."""
+    """Average word score of each passage; what a short one lacks counts as neutral."""
     starts = _passages(len(word_scores))
     ends = np.minimum(starts + PASSAGE, len(word_scores))
     sums = np.concatenate([[0.0], np.cumsum(word_scores)])
-    return (sums[ends] - sums[starts]) / np.maximum(ends - starts, 1)
+    return (sums[ends] - sums[starts]) / PASSAGE
 
 
 class Examples:
@@ -58,8 +66,7 @@ class Examples:
 
     def __init__(self, texts: list[str], labels: list[int]):
         vocabulary: dict[str, int] = {}
-        self.texts = [np.array([vocabulary.setdefault(w, len(vocabulary)) for w in t.split()] or
-                               [vocabulary.setdefault("", len(vocabulary))]) for t in texts]
+        self.texts = [np.array([vocabulary.setdefault(w, len(vocabulary)) for w in words_of(t)]) for t in texts]
         self.labels = np.array(labels)
         grams = [ngrams(word) for word in vocabulary]
         self.sizes = np.array([len(g) for g in grams])
@@ -72,7 +79,7 @@ class Examples:
         of = np.repeat(np.arange(len(passages)), [len(p) for p in passages])
         sizes = self.sizes[words]
         within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        weights = 1.0 / (sizes * np.array([len(p) for p in passages])[of])
+        weights = 1.0 / (sizes * PASSAGE)
         return self.grams[np.repeat(self.ends[words] - sizes, sizes) + within], np.repeat(of, sizes), np.repeat(weights, sizes)
 
 
@@ -96,7 +103,7 @@ def fit(texts: list[str], labels: list[int]) -> tuple[np.ndarray, float]:
                 chosen.append(words[starts[i]:starts[i] + PASSAGE])
                 classes.append(label)
         classes = np.array(classes)
-        for _ in range(EPOCHS):
+        for _ in range(max(EPOCHS, LEAST_BATCHES * BATCH // len(chosen))):
             shuffled = random.permutation(len(chosen))
             for at in range(0, len(shuffled), BATCH):
                 picked = shuffled[at:at + BATCH]
@@ -143,7 +150,7 @@ def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFram
             for key, text in arrow_rows([batch]):
                 if len(known) > MAX_WORDS:
                     known.clear()
-                words = (text or "").split() or [""]
+                words = words_of(text or "")
                 for word in words:
                     if word not in known:
                         grams = ngrams(word)
