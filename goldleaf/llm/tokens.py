@@ -7,6 +7,7 @@ looking them up is many times faster than merging them again.
 
 from __future__ import annotations
 
+import os
 import re
 import struct
 from collections.abc import Iterable, Iterator
@@ -40,28 +41,33 @@ class WordEncoder:
         self.ids: dict[str, bytes] = {}  # of words that follow a space
         self.bytes = ByteLevel(add_prefix_space=False, use_regex=False)
         self.marks = dict(zip(".,", self._encode([".", ","])))
+        self.gap = self.bytes.pre_tokenize_str(" ")[0][0]
         # Whether a word's space belongs to it or is dropped.
-        self.space = " " if len(self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0]) == 2 else ""
+        self.space = len(self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0]) == 2
 
-    def _letters(self, word: str) -> bytes | None:
-        """The ids of a word that is letters only, which goes to the merges as it is; else None."""
+    def _learn_letters(self, words: list[str]) -> None:
+        """Add the ids of words of letters, which go to the merges as they are; leave out what normalizing breaks up."""
+        text = " ".join(words)
         if self.tokenizer.normalizer:
-            word = self.tokenizer.normalizer.normalize_str(word)
-        if not word.isalpha():
-            return None
-        known = self.bytes.pre_tokenize_str(self.space + word)[0][0]
-        return _packed([token.id for token in self.tokenizer.model.tokenize(known)])
+            text = self.tokenizer.normalizer.normalize_str(text)
+        plain = text.split(" ")
+        # All words take one call; a space becomes a sign that no other character does.
+        mapped = self.bytes.pre_tokenize_str(text)[0][0].split(self.gap) if text else []
+        tokenize, lead = self.tokenizer.model.tokenize, self.gap if self.space else ""
+        for word, letters, known in zip(words, plain, mapped):
+            if letters.isalpha():
+                self.ids[word] = _packed([token.id for token in tokenize(lead + known)])
 
     def _learn(self, words: set[str]) -> None:
         """Add the ids of new words; a full stop or comma after letters is a word of its own."""
+        stems = {word: word[:-1] if word[-1:] in self.marks else word for word in words}
+        self._learn_letters([stem for stem in set(stems.values()) if stem.isalpha() and stem not in self.ids])
         others = []
-        for word in words:
-            stem, mark = (word[:-1], self.marks[word[-1]]) if word[-1:] in self.marks else (word, b"")
-            ids = stem.isalpha() and (self.ids.get(stem) or self._letters(stem))
-            if ids:
-                self.ids[word] = ids + mark
-            else:
+        for word, stem in stems.items():
+            if not stem.isalpha() or stem not in self.ids:
                 others.append(word)
+            elif stem is not word:
+                self.ids[word] = self.ids[stem] + self.marks[word[-1]]
         self.ids.update(zip(others, self._encode([" " + word for word in others])))
 
     def _encode(self, texts: list[str]) -> list[bytes]:
@@ -75,16 +81,17 @@ class WordEncoder:
         if len(self.ids) > MAX_WORDS:
             self.ids.clear()
         found = [list(map(self.ids.get, w)) for w in words]
-        partly = [i for i, ids in enumerate(found) if None in ids]
-        self._learn({word for i in partly for word, ids in zip(words[i], found[i]) if ids is None})
-        for i in partly:
-            found[i] = map(self.ids.get, words[i])
+        new = [(i, k) for i, ids in enumerate(found) if None in ids for k, x in enumerate(ids) if x is None]
+        self._learn({words[i][k] for i, k in new})
+        for i, k in new:
+            found[i][k] = self.ids[words[i][k]]
         return [first + b"".join(ids) for first, ids in zip(firsts, found)]
 
 
 @cache
 def encoder(tokenizer_file: str) -> WordEncoder:
-    """One encoder for each worker process, kept between tasks."""
+    """One encoder for each worker process, kept between tasks; its cores are busy with other tasks already."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordEncoder(tokenizer_file)
 
 
