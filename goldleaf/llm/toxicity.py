@@ -13,6 +13,7 @@ workers hold and look up.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -68,10 +69,15 @@ class Examples:
         vocabulary: dict[str, int] = {}
         self.texts = [np.array([vocabulary.setdefault(w, len(vocabulary)) for w in words_of(t)]) for t in texts]
         self.labels = np.array(labels)
-        grams = [ngrams(word) for word in vocabulary]
-        self.sizes = np.array([len(g) for g in grams])
+        # Flat arrays of small numbers: lists of them would fill the driver's memory.
+        grams, sizes = array("i"), array("i")
+        for word in vocabulary:
+            found = ngrams(word)
+            grams.extend(found)
+            sizes.append(len(found))
+        self.sizes = np.array(sizes, np.int64)
         self.ends = np.cumsum(self.sizes)
-        self.grams = np.concatenate([np.array(g, np.int64) for g in grams])
+        self.grams = np.frombuffer(grams, np.int32)
 
     def bags(self, passages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """N-grams of the passages in a row, the passage of each, and its weight in the passage's average."""
@@ -92,7 +98,7 @@ def fit(texts: list[str], labels: list[int]) -> tuple[np.ndarray, float]:
     layer, bias = random.normal(0, 0.1, (DIMENSIONS, 2)), np.zeros(2)
     speeds = [np.full(BUCKETS, 1e-8), np.full(layer.shape, 1e-8), np.full(2, 1e-8)]  # sums of squares, for Adagrad
     for turn in range(ROUNDS):
-        parts = vectors @ (layer[:, 1] - layer[:, 0])
+        parts = (vectors @ (layer[:, 1] - layer[:, 0])).astype(np.float32)
         scores = np.add.reduceat(parts[data.grams], data.ends - data.sizes) / data.sizes
         chosen, classes = [], []
         for words, label in zip(data.texts, data.labels):
