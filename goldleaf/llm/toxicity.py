@@ -40,8 +40,13 @@ MAX_WORDS = 500_000
 def ngrams(word: str) -> list[int]:
     """Buckets of a word's character n-grams and of the word itself, without case and outer signs."""
     core = f"<{word.lower().strip('.,;:!?()|' + chr(34) + chr(39))}>"
-    parts = {core[i:i + n] for n in range(SHORTEST, LONGEST + 1) for i in range(len(core) - n + 1)} | {core}
-    return [zlib.crc32(part.encode("utf-8", "replace")) % BUCKETS for part in sorted(parts)]
+    if core.isascii():
+        letters = core.encode()
+        parts = [letters[i:i + n] for n in range(SHORTEST, LONGEST + 1) for i in range(len(letters) - n + 1)] + [letters]
+    else:
+        parts = [core[i:i + n].encode("utf-8", "replace")
+                 for n in range(SHORTEST, LONGEST + 1) for i in range(len(core) - n + 1)] + [core.encode("utf-8", "replace")]
+    return [bucket % BUCKETS for bucket in map(zlib.crc32, parts)]
 
 
 def words_of(text: str) -> list[str]:
@@ -160,7 +165,7 @@ def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFram
                 for word in words:
                     if word not in known:
                         grams = ngrams(word)
-                        known[word] = sum(parts[g] for g in grams) / len(grams)
+                        known[word] = sum(map(parts.__getitem__, grams)) / len(grams)
                 highest = float(passage_logits(np.fromiter(map(known.__getitem__, words), float, len(words))).max())
                 rows.append((key, 1 / (1 + np.exp(-np.clip(highest + bias, -500, 500)))))
             keys, scores = zip(*rows) if rows else ((), ())
