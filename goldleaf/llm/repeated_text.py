@@ -7,6 +7,11 @@ piece. Only pieces whose minimizer occurs in more than one document can repeat;
 a filter of fixed size picks them out, and what meets under one minimizer is
 compared string by string in ascending ``doc_id`` order.
 
+Copies of long passages are settled before that. Texts are cut into chunks at
+places that their content decides, so copies have the same chunks. A second
+filter knows the first document of each chunk; in any later one the chunk is
+removed whole, and the pieces inside it need not travel.
+
 Texts are compared as UTF-8. Null texts count as empty. ``doc_id`` is unique;
 rows without one are left out.
 """
@@ -14,10 +19,13 @@ rows without one are left out.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +34,13 @@ from goldleaf.llm.tokens import arrow_rows
 
 LENGTH = 50
 GRAM = 16
-# Bits of the filter: 64 MB for every worker, whatever the input.
+# Bits of each of the two filters: 64 MB for every worker, whatever the input.
 FILTER_BITS = 29
+# Slots travel in blocks of this many bits, and a worker packs so many slots at a time.
+BLOCK_BITS = 16
+PACKED_SLOTS = 4_000_000
+# Chunks are 2^9 bytes long on average.
+CHUNK_BITS = 9
 BATCH_BYTES = 2_000_000
 
 PRIMES = [np.uint64(p) for p in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5,
@@ -83,28 +96,111 @@ def _slots(minimizers: np.ndarray) -> np.ndarray:
     return (minimizers & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
 
 
-def _seen_slots(batches) -> Iterator[pa.RecordBatch]:
-    """Filter slots of the texts' minimizers with the first and last document of each."""
-    for keys, texts in _text_batches(batches):
-        _, minimizers, of, _, _ = _pieces(texts)
-        slots, docs = _slots(minimizers), keys[of]
-        order = np.argsort(slots, kind="stable")
-        slots, docs = slots[order], docs[order]
-        at = np.flatnonzero(np.concatenate([[True], slots[1:] != slots[:-1]])) if len(slots) else np.zeros(0, np.int64)
-        ends = [f.reduceat(docs, at) if len(at) else docs for f in (np.minimum, np.maximum)]
-        yield pa.record_batch([pa.array(c.astype(np.int64)) for c in (slots[at], *ends)], names=["slot", "first", "last"])
+class SlotFilter:
+    """A set of slots as bits, compressed while it travels to the workers."""
+
+    def __init__(self, bits: np.ndarray):
+        self.bits = bits
+
+    def __getstate__(self) -> bytes:
+        return zlib.compress(self.bits, 1)
+
+    def __setstate__(self, state: bytes) -> None:
+        self.bits = np.frombuffer(zlib.decompress(state), np.uint8)
+
+    def has(self, slots: np.ndarray) -> np.ndarray:
+        return (self.bits[slots >> 3] >> (slots & 7) & 1).astype(bool)
+
+
+def _packed(slots: np.ndarray) -> pa.RecordBatch:
+    """Filter slots by block, each at most twice."""
+    slots = np.sort(slots)
+    slots = slots[np.append([True, True], slots[2:] != slots[:-2])[:len(slots)]]
+    blocks, at = np.unique(slots >> BLOCK_BITS, return_index=True)
+    places = np.split((slots & (1 << BLOCK_BITS) - 1).astype("<u2"), at[1:])
+    return pa.record_batch([pa.array(blocks, pa.int64()), pa.array([x.tobytes() for x in places[:len(blocks)]], pa.binary())],
+                           names=["block", "places"])
+
+
+def _filter(slots: DataFrame, least: int) -> SlotFilter:
+    """The slots that came ``least`` times or more, from packed slots."""
+
+    def mark(batches) -> Iterator[pa.RecordBatch]:
+        for block, rows in groupby(arrow_rows(batches), key=lambda row: row[0]):
+            seen = np.zeros(1 << BLOCK_BITS, np.int64)
+            for _, places in rows:
+                seen += np.bincount(np.frombuffer(places, "<u2"), minlength=len(seen))
+            bits = np.packbits(seen >= least, bitorder="little").tobytes()
+            yield pa.record_batch([pa.array([block], pa.int64()), pa.array([bits], pa.binary())], names=["block", "bits"])
+
+    found = slots.repartition("block").sortWithinPartitions("block").mapInArrow(mark, "block long, bits binary").toArrow()
+    bits = np.zeros((1 << FILTER_BITS - BLOCK_BITS, 1 << BLOCK_BITS - 3), np.uint8)  # all that is collected, whatever the input
+    for block, marked in arrow_rows(found.to_batches()):
+        bits[block] = np.frombuffer(marked, np.uint8)
+    return SlotFilter(bits.reshape(-1))
+
+
+def _shared_minimizers(docs: DataFrame) -> SlotFilter:
+    """The filter of minimizers that two documents or more have."""
+
+    def seen(batches) -> Iterator[pa.RecordBatch]:
+        parts, size = [], 0
+        for _, texts in _text_batches(batches):
+            _, minimizers, of, _, _ = _pieces(texts)
+            parts.append(np.unique(of << FILTER_BITS | _slots(minimizers)) & (1 << FILTER_BITS) - 1)  # once for each text
+            size += len(parts[-1])
+            if size >= PACKED_SLOTS:
+                yield _packed(np.concatenate(parts))
+                parts, size = [], 0
+        if parts:
+            yield _packed(np.concatenate(parts))
 
+    return _filter(docs.mapInArrow(seen, "block long, places binary"), 2)
 
-def _shared_filter(docs: DataFrame) -> np.ndarray:
-    """One bit for each slot that two documents or more fall into."""
-    slots = docs.mapInArrow(_seen_slots, "slot long, first long, last long")
-    shared = slots.groupBy("slot").agg(F.min("first").alias("first"), F.max("last").alias("last")).where("first < last")
-    words = shared.groupBy(F.shiftright("slot", 6).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits"))
-    found = words.toArrow()  # never more rows than the filter has words
-    bits = np.zeros(1 << FILTER_BITS - 6, np.int64)
-    bits[found["word"].to_numpy()] = found["bits"].to_numpy()
-    return bits
+
+def _chunks(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
+    """Chunks of ``LENGTH`` bytes or more: text number, begin and end in the joined data, digest. A text alone decides on its chunks."""
+    whole, ends = b"".join(texts), np.cumsum([len(t) for t in texts])
+    cuts = ends
+    if len(whole) >= 8:
+        eights = np.ndarray(len(whole) - 7, "<u8", whole, strides=(1,)).copy()
+        inner = np.flatnonzero(eights * PRIMES[0] >> np.uint64(64 - CHUNK_BITS) == 0)
+        cuts = np.union1d(ends, inner[inner + 8 <= ends[np.searchsorted(ends, inner, "right")]])
+    begin = np.append(0, cuts[:-1])
+    long = cuts - begin >= LENGTH
+    begin, end = begin[long], cuts[long]
+    digests = [hashlib.blake2b(whole[a:b], digest_size=16).digest() for a, b in zip(begin.tolist(), end.tolist())]
+    return np.searchsorted(ends, begin, "right"), begin, end, digests
+
+
+def _chunk_slots(digests: list[bytes], docs: np.ndarray) -> np.ndarray:
+    """The filter slot of each pair of chunk and document."""
+    halves = np.frombuffer(b"".join(digests), "<u8").reshape(-1, 2)
+    mixed = (halves[:, 0] ^ docs.astype(np.int64).view(np.uint64) * PRIMES[0]) * PRIMES[1]
+    return (mixed >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+
+
+def _first_chunks(docs: DataFrame) -> SlotFilter:
+    """The filter of pairs of a chunk and the first document that has it; a pair outside is a later copy for certain."""
+
+    def digests(batches) -> Iterator[pa.RecordBatch]:
+        for keys, texts in _text_batches(batches):
+            of, _, _, found = _chunks(texts)
+            yield pa.record_batch([pa.array(found, pa.binary()), pa.array(keys[of].astype(np.int64))], names=["chunk", "doc_id"])
+
+    def slots(batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _packed(_chunk_slots(batch.column(0).to_pylist(), batch.column(1).to_numpy()))
+
+    firsts = docs.mapInArrow(digests, "chunk binary, doc_id long").groupBy("chunk").agg(F.min("doc_id").alias("doc_id"))
+    return _filter(firsts.mapInArrow(slots, "block long, places binary"), 1)
+
+
+def _copied_chunks(keys: np.ndarray, texts: list[bytes], firsts: SlotFilter) -> tuple[np.ndarray, np.ndarray]:
+    """Begins and ends, in the joined data, of chunks that an earlier document has."""
+    of, begin, end, digests = _chunks(texts)
+    later = ~firsts.has(_chunk_slots(digests, keys[of]))
+    return begin[later], end[later]
 
 
 def _repeats(batches) -> Iterator[pa.RecordBatch]:
@@ -139,22 +235,23 @@ def _repeats(batches) -> Iterator[pa.RecordBatch]:
                               names=["doc_id", "begin", "end"])
 
 
-def repeated_ranges(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``begin`` and ``end`` of byte ranges whose strings occur in documents of smaller ``doc_id``; they may overlap."""
-    docs = docs.select("doc_id", "text").where("doc_id is not null")
-    shared = docs.sparkSession.sparkContext.broadcast(_shared_filter(docs))
+def _repeated_pieces(docs: DataFrame, firsts: Broadcast) -> DataFrame:
+    """``doc_id``, ``begin`` and ``end`` of byte ranges outside copied chunks whose strings an earlier document has; they may overlap."""
+    shared = docs.sparkSession.sparkContext.broadcast(_shared_minimizers(docs))
 
     def cut(batches) -> Iterator[pa.RecordBatch]:
         for keys, texts in _text_batches(batches):
             data, minimizers, of, first, count = _pieces(texts)
-            slots = _slots(minimizers)
-            kept = np.flatnonzero(shared.value[slots >> 6] >> (slots & 63) & 1)
+            begin, end = _copied_chunks(keys, texts, firsts.value)
+            # The chunk that may hold a piece is the last one to begin before it.
+            inside = np.append(0, end)[np.searchsorted(begin, first, "right")] >= first + count + LENGTH - 1
+            kept = np.flatnonzero(shared.value.has(_slots(minimizers)) & ~inside)
             whole, begins = data.tobytes(), np.cumsum([0, *map(len, texts)])
             pieces = [whole[a:a + n + LENGTH - 1] for a, n in zip(first[kept].tolist(), count[kept].tolist())]
             yield pa.record_batch([
-                pa.array(minimizers[kept].view(np.int64)) if len(kept) else pa.array([], pa.int64()),
-                pa.array(keys[of[kept]].astype(np.int64)), pa.array((first[kept] - begins[of[kept]]).astype(np.int64)),
-                pa.array(pieces, pa.binary())], names=["minimizer", "doc_id", "start", "piece"])
+                pa.array(minimizers[kept].view(np.int64)), pa.array(keys[of[kept]].astype(np.int64)),
+                pa.array((first[kept] - begins[of[kept]]).astype(np.int64)), pa.array(pieces, pa.binary())],
+                names=["minimizer", "doc_id", "start", "piece"])
 
     pieces = docs.mapInArrow(cut, "minimizer long, doc_id long, start long, piece binary")
     ordered = pieces.repartition("minimizer").sortWithinPartitions("minimizer", "doc_id")
@@ -163,7 +260,9 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
 
 def remove_repeated_text(docs: DataFrame) -> DataFrame:
     """One row per document: its bytes, what is removed in how many runs, and what stays."""
-    ranges = repeated_ranges(docs).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("ranges"))
+    texts = docs.select("doc_id", "text").where("doc_id is not null")
+    firsts = docs.sparkSession.sparkContext.broadcast(_first_chunks(texts))
+    ranges = _repeated_pieces(texts, firsts).groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
     names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
 
     def remove(batches) -> Iterator[pa.RecordBatch]:
@@ -171,16 +270,16 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
             rows = []
             for key, text, ranges in arrow_rows([batch]):
                 data, parts, at, spans = (text or "").encode("utf-8", "replace"), [], 0, 0
-                for r in ranges or ():
-                    if r["begin"] > at or not spans:
-                        parts.append(data[at:r["begin"]])
+                copied = zip(*(x.tolist() for x in _copied_chunks(np.array([key]), [data], firsts.value)))
+                for begin, end in sorted([*copied, *((r["begin"], r["end"]) for r in ranges or ())]):
+                    if begin > at or not spans:
+                        parts.append(data[at:begin])
                         spans += 1
-                    at = max(at, r["end"])
+                    at = max(at, end)
                 kept = b"".join([*parts, data[at:]])
                 rows.append((key, len(data), len(data) - len(kept), spans, hashlib.sha256(kept).hexdigest(), kept))
             kinds = [pa.int64()] * 4 + [pa.string(), pa.binary()]
             yield pa.record_batch([pa.array(c, kind) for c, kind in zip(list(zip(*rows)) or [[]] * 6, kinds)], names=names)
 
-    texts = docs.select("doc_id", "text").where("doc_id is not null")
     return texts.join(stored(ranges, "repeated-ranges"), "doc_id", "left").mapInArrow(
         remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
