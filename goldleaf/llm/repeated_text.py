@@ -21,7 +21,7 @@ from __future__ import annotations
 import hashlib
 import zlib
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -128,8 +128,9 @@ def _filter(slots: DataFrame, least: int) -> SlotFilter:
     def mark(batches) -> Iterator[pa.RecordBatch]:
         for block, rows in groupby(arrow_rows(batches), key=lambda row: row[0]):
             seen = np.zeros(1 << BLOCK_BITS, np.int64)
-            for _, places in rows:
-                seen += np.bincount(np.frombuffer(places, "<u2"), minlength=len(seen))
+            for some in batched(rows, 1000):
+                places = np.frombuffer(b"".join(places for _, places in some), "<u2")
+                seen += np.bincount(places, minlength=len(seen))
             bits = np.packbits(seen >= least, bitorder="little").tobytes()
             yield pa.record_batch([pa.array([block], pa.int64()), pa.array([bits], pa.binary())], names=["block", "bits"])
 
