@@ -5,7 +5,7 @@ grams in it (its minimizer), so equal strings have equal names wherever they
 occur. Neighbouring strings mostly share their minimizer and travel as one
 piece. Only pieces whose minimizer occurs in more than one document can repeat;
 a filter of fixed size picks them out, and what meets under one minimizer is
-compared string by string in ascending ``doc_id`` order.
+compared by a 64-bit hash of each string, in ascending ``doc_id`` order.
 
 Copies of long passages are settled before that. Texts are cut into chunks at
 places that their content decides, so copies have the same chunks. A second
