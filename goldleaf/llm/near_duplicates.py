@@ -8,10 +8,12 @@ similarity. Counts are cut into ranges that double (1, 2, 3-4, 5-8, ...), each
 with a point process of its own that is thinned to the count, so a shingle that
 repeats thousands of times costs little more than one that doesn't.
 
-Texts that agree in a band of components are candidates. Within a set of
-candidates only the strongest links that hold it together are checked (a
-maximum spanning tree has the same groups at any limit as all pairs), by the
-exact overlap of the multisets.
+Texts that agree in a band of components are candidates. The strongest links
+that hold a set of candidates together are checked first, by the exact overlap
+of the multisets; they settle most groups. As those links are chosen by
+estimates, other links may still join what they leave apart: candidates that
+hang together by estimates but not by checked links are compared again, every
+text with all texts outside its group that could be similar enough.
 """
 
 from __future__ import annotations
@@ -37,8 +39,10 @@ BANDS, ROWS = 28, 7
 COMPONENTS = BANDS * ROWS
 # Links whose estimate is this far below the limit can't reach it (five standard errors).
 SLACK = 0.14
-# Candidate sets over this size are dealt into parts, differently for each band.
+# First links are sought in parts of about this many candidates.
 MOST_CANDIDATES = 4000
+# Texts to compare again are dealt into parts of about this many characters; each part meets each other.
+PART_CHARS = 8_000_000
 BATCH_CHARS = 2_000_000
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -204,6 +208,85 @@ def _checked(links: DataFrame, docs: DataFrame) -> DataFrame:
     return pairs.mapInArrow(check, "u long, v long")
 
 
+def missing_links(texts: list[str], groups: list[int], parts: list[int]) -> list[tuple[int, int]]:
+    """Links of at least ``SIMILARITY`` that join all groups which such links connect.
+
+    If there are several parts, only texts of different parts are compared.
+    Similar texts share one of their rarest shingles: of those, each text has
+    one more than it may lack.
+    """
+    hashes, of = shingle_hashes(texts)
+    order = np.lexsort((hashes, of))
+    hashes, of, at = hashes[order], of[order], np.arange(len(of))
+    new = np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (of[1:] != of[:-1])])
+    # Each further copy of a shingle in a text counts as a shingle of its own.
+    copy = (at - np.maximum.accumulate(np.where(new, at, 0))).astype(np.uint64)
+    _, found, counts = np.unique(_mix(hashes + GOLDEN * copy), return_inverse=True, return_counts=True)
+    rank = np.empty(len(counts), np.int64)
+    rank[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+    found = rank[found]
+    found = found[np.lexsort((found, of))]
+    sizes = np.bincount(of, minlength=len(texts))
+    starts = np.cumsum(sizes) - sizes
+    rarest = sizes - np.ceil(SIMILARITY * sizes - 1e-6).astype(np.int64) + 1
+    chosen = at - starts[of] < rarest[of]
+    order = np.argsort(found[chosen], kind="stable")
+    holders = of[chosen][order]  # the texts that have each shingle among their rarest, shingle by shingle
+    bounds = np.searchsorted(found[chosen][order], np.arange(len(counts) + 1))
+
+    group, part = np.unique(groups, return_inverse=True)[1], np.array(parts)
+    several, shared, links = len(set(parts)) > 1, np.zeros(len(counts), bool), []
+    for i in range(len(texts)):
+        own = found[starts[i]:starts[i] + sizes[i]]
+        first = own[:rarest[i]]
+        first = first[bounds[first + 1] - bounds[first] > 1]
+        near = np.zeros(len(texts), bool)
+        for low, high in zip(bounds[first].tolist(), bounds[first + 1].tolist()):
+            near[holders[low:high]] = True
+        near[:i + 1] = False
+        near &= (group != group[i]) & (np.minimum(sizes, sizes[i]) >= (SIMILARITY - 1e-6) * np.maximum(sizes, sizes[i]))
+        if several:
+            near &= part != part[i]
+        others = np.flatnonzero(near)
+        if not len(others):
+            continue
+        shared[own] = True
+        ends = np.cumsum(sizes[others])
+        places = np.arange(ends[-1]) + np.repeat(starts[others] - ends + sizes[others], sizes[others])
+        overlap = np.add.reduceat(shared[found[places]].astype(np.int64), ends - sizes[others])
+        shared[own] = False
+        for j in others[overlap / (sizes[others] + sizes[i] - overlap) >= SIMILARITY].tolist():
+            if group[j] != group[i]:
+                links.append((i, j))
+                group[group == group[j]] = group[i]
+    return links
+
+
+def _compare(batches) -> Iterator[pa.RecordBatch]:
+    for _, rows in groupby(arrow_rows(batches), key=lambda row: row[:3]):
+        _, _, _, parts, ids, groups, texts = zip(*rows)
+        links = missing_links(list(texts), list(groups), list(parts))
+        yield pa.record_batch([pa.array([ids[x[k]] for x in links], pa.int64()) for k in (0, 1)], names=["u", "v"])
+
+
+def _missing(candidates: DataFrame, roots: DataFrame, docs: DataFrame) -> DataFrame:
+    """The links between groups (``node``, ``root``) that the candidates connect, as far as the texts are similar."""
+    sets = connected_components(candidates)
+    sets = sets.unionAll(sets.select("root", "root").distinct()).toDF("doc_id", "set")
+    members = sets.join(roots.withColumnsRenamed({"node": "doc_id"}), "doc_id", "left").select(
+        "set", "doc_id", F.coalesce("root", "doc_id").alias("group"))
+    apart = members.groupBy("set").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a < b").select("set")
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = stored(members.join(apart, "set").join(texts, "doc_id"), "texts-to-compare")
+    parts = texts.groupBy("set").agg(F.ceil(F.sum(F.length("text")) / PART_CHARS).alias("n"))
+    dealt = texts.join(parts, "set").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.greatest("n", F.lit(1))))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.greatest("n", F.lit(1)) - 1)))
+    dealt = dealt.select("set", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
+                         "part", "doc_id", "group", "text")
+    dealt = dealt.repartition("set", "low", "high").sortWithinPartitions("set", "low", "high")
+    return dealt.mapInArrow(_compare, "u long, v long")
+
+
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``class_id`` of each document: the smallest ``doc_id`` of its group.
 
@@ -215,7 +298,9 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
         _sign, "doc_id long, copy binary, bands array<long>, sketch binary"), "signatures")
     firsts = signed.groupBy("copy").agg(F.min("doc_id").alias("first"))
     texts = signed.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    links = _checked(stored(_candidates(texts), "candidate-links"), docs)
+    candidates = stored(_candidates(texts), "candidate-links")
+    roots = connected_components(_checked(candidates, docs))
+    links = roots.toDF("u", "v").unionAll(_missing(candidates, roots, docs))
     roots = connected_components(links).withColumnsRenamed({"node": "first"})
     named = firsts.join(roots, "first", "left").select("copy", F.coalesce("root", "first").alias("class_id"))
     return signed.select("doc_id", "copy").join(named, "copy").select("doc_id", "class_id")
