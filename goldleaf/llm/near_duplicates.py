@@ -139,7 +139,8 @@ def _sign(batches) -> Iterator[pa.RecordBatch]:
         for k in range(ROWS):
             bands = _mix(bands * np.uint64(31) + found[:, k::ROWS])
         sketches = _mix(found).astype(np.uint8)
-        copies = [hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=16).digest() for _, text in rows]
+        words = [b" ".join(text.encode("utf-8", "replace").split()) for _, text in rows]
+        copies = [hashlib.blake2b(x, digest_size=16).digest() for x in words]
         return pa.record_batch([
             pa.array([key for key, _ in rows], pa.int64()), pa.array(copies, pa.binary()),
             pa.array(list(bands.view(np.int64)), pa.list_(pa.int64())),
@@ -181,7 +182,11 @@ def _link(batches) -> Iterator[pa.RecordBatch]:
 
 
 def _candidates(texts: DataFrame) -> DataFrame:
-    """Links (u, v) worth checking among different texts."""
+    """Links (u, v) worth checking among different texts.
+
+    They connect all texts that share a band and whose estimate reaches the
+    limit. Parts of a large set are held together by links to its first text.
+    """
     buckets = texts.select("doc_id", F.explode("bands").alias("band"))
     sets = buckets.groupBy("band").agg(
         F.count("*").alias("n"), F.min("doc_id").alias("first"), F.bit_xor(F.xxhash64("doc_id")).alias("members")).where("n > 1")
@@ -191,7 +196,8 @@ def _candidates(texts: DataFrame) -> DataFrame:
     members = buckets.join(sets, "band").select("band", part.alias("part"), "doc_id")
     ordered = members.join(texts.select("doc_id", "sketch"), "doc_id").select("band", "part", "doc_id", "sketch")
     ordered = ordered.repartition("band", "part").sortWithinPartitions("band", "part")
-    return ordered.mapInArrow(_link, "u long, v long").distinct()
+    large = buckets.join(sets.where(F.col("n") > MOST_CANDIDATES), "band").where("doc_id <> first")
+    return ordered.mapInArrow(_link, "u long, v long").unionAll(large.select(F.col("first").alias("u"), F.col("doc_id").alias("v"))).distinct()
 
 
 def _checked(links: DataFrame, docs: DataFrame) -> DataFrame:
@@ -290,8 +296,8 @@ def _missing(candidates: DataFrame, roots: DataFrame, docs: DataFrame) -> DataFr
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``class_id`` of each document: the smallest ``doc_id`` of its group.
 
-    Groups are what links of at least ``SIMILARITY`` connect; equal texts always
-    are linked. Null, empty and blank texts count as equal. ``doc_id`` is unique; rows
+    Groups are what links of at least ``SIMILARITY`` connect; texts of the same
+    words always are linked. Null, empty and blank texts count as equal. ``doc_id`` is unique; rows
     without one keep a null class.
     """
     signed = stored(docs.select("doc_id", "text").mapInArrow(
