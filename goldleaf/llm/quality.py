@@ -33,8 +33,7 @@ SENTENCE_ENDS = (".", "!", "?", ";", ":", "…", "。", "！", "？")
 CLOSING = " \t\x0b\x0c\r\"'”’»)]"
 # Menus and breadcrumbs: three or more entries between separators.
 SEPARATORS = ("|", " > ", " » ", "•", "·")
-# Phrases of legal notices, consent banners and templates; each counts in lower
-# case, with a capital first letter and in capitals.
+# Phrases of legal notices, consent banners and templates, in any letter case.
 BOILERPLATE = (
     "all rights reserved", "licensed under", "released under", "cookie policy", "accept cookies", "accept all cookies",
     "terms of use", "terms of service", "privacy policy", "lorem ipsum", "enable javascript", "copyright ©",
@@ -46,7 +45,8 @@ def _without(text: Column, parts: Iterable[str]) -> Column:
 
 
 def is_boilerplate(text: Column) -> Column:
-    return reduce(or_, [text.contains(form) for phrase in BOILERPLATE for form in (phrase[1:], phrase.upper())])
+    # The array holds the lower-cased text, so that it is computed once for all phrases.
+    return F.exists(F.array(F.lower(text)), lambda lower: reduce(or_, [lower.contains(phrase) for phrase in BOILERPLATE]))
 
 
 def is_navigation(line: Column) -> Column:
