@@ -33,11 +33,12 @@ def _packed(ids: list[int]) -> bytes:
 
 
 class WordEncoder:
-    """Encodes texts to the ids that the tokenizer file gives them, without special tokens."""
+    """Encodes texts to the ids that the tokenizer file gives them, without adding special tokens."""
 
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        # A text that names special tokens is encoded whole, as such a name ends the word before it.
+        self.names = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.ids: dict[str, bytes] = {}  # of words that follow a space
         self.bytes = ByteLevel(add_prefix_space=False, use_regex=False)
         self.marks = dict(zip(".,", self._encode([".", ","])))
@@ -76,6 +77,9 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
+        named = [i for i, t in enumerate(texts) if any(name in t for name in self.names)]
+        whole = dict(zip(named, self._encode([texts[i] for i in named])))
+        texts = ["" if i in whole else t for i, t in enumerate(texts)] if whole else texts
         words = [WORD_START.split(t) if SPACE_RUN.search(t) else t.split(" ") for t in texts]
         firsts = self._encode([w.pop(0) for w in words])
         if len(self.ids) > MAX_WORDS:
@@ -85,7 +89,7 @@ class WordEncoder:
         self._learn({words[i][k] for i, k in new})
         for i, k in new:
             found[i][k] = self.ids[words[i][k]]
-        return [first + b"".join(ids) for first, ids in zip(firsts, found)]
+        return [whole.get(i) or first + b"".join(ids) for i, (first, ids) in enumerate(zip(firsts, found))]
 
 
 @cache
