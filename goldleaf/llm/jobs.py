@@ -45,13 +45,13 @@ def token_files(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = _read(spark, source_dir, "documents")
     path = storage.new_path(docs, "token-files")
     token_codes.write_token_files(docs, path, _tokenizer("byte_bpe_50k.json"), end_id=0)
-    return token_codes.read_documents(spark, path).drop("ids")
+    return token_codes.read_documents(spark, path, with_ids=False)
 
 
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Training sequences of at most 2048 tokens, none of which crosses documents."""
     docs = _read(spark, source_dir, "documents")
-    return packing.pack_documents(docs, _tokenizer("word_bpe_49k.json"), end_id=1).drop("ids")
+    return packing.pack_documents(docs, _tokenizer("word_bpe_49k.json"), end_id=1, with_ids=False)
 
 
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -20,8 +20,7 @@ from goldleaf.llm.tokens import ID_TYPE, arrow_rows, encode_rows
 MAX_LENGTH = 2048
 ROWS_A_BATCH = 4096
 
-SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
-          "ids binary")
+SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
 def binary_lengths(n: int, longest: int = MAX_LENGTH) -> list[int]:
@@ -30,8 +29,9 @@ def binary_lengths(n: int, longest: int = MAX_LENGTH) -> list[int]:
     return [longest] * (n // longest) + [1 << k for k in reversed(range(rest.bit_length())) if rest >> k & 1]
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, longest: int = MAX_LENGTH) -> DataFrame:
-    """One row per piece, with its ids as little-endian unsigned 32-bit integers.
+def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, longest: int = MAX_LENGTH,
+                   with_ids: bool = True) -> DataFrame:
+    """One row per piece, with its ``ids`` as little-endian unsigned 32-bit integers (or only their place and checksum).
 
     ``sequence_id`` holds the bucket (the power of two) in its top bits, then
     the input partition and a running number, so a repeated task gives the same
@@ -50,7 +50,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, longest: i
                 bucket = length.bit_length() - 1
                 piece = ids[start * width:(start + length) * width]
                 sequence = bucket << 58 | partition << 34 | counts[bucket]
-                rows.append((doc_id, start, length, zlib.crc32(piece), total, sequence, 0, piece))
+                rows.append((doc_id, start, length, zlib.crc32(piece), total, sequence, 0, *[piece][:with_ids]))
                 counts[bucket] += 1
                 start += length
             if len(rows) >= ROWS_A_BATCH:
@@ -59,13 +59,13 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, longest: i
         if rows:
             yield _batch(rows)
 
-    return docs.select("doc_id", "text").mapInArrow(pack, SCHEMA)
+    return docs.select("doc_id", "text").mapInArrow(pack, f"{SCHEMA}, ids binary" if with_ids else SCHEMA)
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
     kinds = [pa.int64()] * 7 + [pa.binary()]
-    names = [field.split()[0] for field in SCHEMA.split(", ")]
-    return pa.record_batch([pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)], names=names)
+    names = [field.split()[0] for field in SCHEMA.split(", ")] + ["ids"]
+    return pa.record_batch([pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)], names=names[:len(rows[0])])
 
 
 def write_buckets(sequences: DataFrame, path: str) -> None:

@@ -101,10 +101,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     ordered.mapInArrow(encode, BLOCK_DDL).write.parquet(path)
 
 
-def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """One row per document of the files: its place among all ids, and its ids."""
+def read_documents(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
+    """One row per document of the files: its place among all ids, their number and checksum, and its ``ids``."""
     blocks = spark.read.schema(BLOCK_DDL).parquet(path)
-    names = ["part", "doc_id", "start_in_part", "n_tokens", "ids_crc32", "ids"]
+    names = ["part", "doc_id", "start_in_part", "n_tokens", "ids_crc32"] + ["ids"] * with_ids
 
     def decode(batches) -> Iterator[pa.RecordBatch]:
         for part, before, _, doc_ids, sizes, levels in arrow_rows(batches):
@@ -114,12 +114,12 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
             yield pa.record_batch([
                 pa.array([part] * len(sizes), pa.int64()), pa.array(doc_ids, pa.int64()),
                 pa.array(before + ends - sizes, pa.int64()), pa.array(sizes, pa.int64()),
-                pa.array([zlib.crc32(x) for x in pieces], pa.int64()), pa.array(pieces, pa.binary())], names=names)
+                pa.array([zlib.crc32(x) for x in pieces], pa.int64()), *[pa.array(pieces, pa.binary())] * with_ids], names=names)
 
-    found = blocks.mapInArrow(decode, "part long, doc_id long, start_in_part long, n_tokens long, ids_crc32 long, ids binary")
+    found = blocks.mapInArrow(decode, ", ".join(f"{x} {'binary' if x == 'ids' else 'long'}" for x in names))
     # One row for each written partition.
     totals = blocks.groupBy("part").agg(F.sum("tokens").alias("total"))
     earlier = F.sum("total").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     firsts = totals.select("part", F.coalesce(earlier, F.lit(0)).alias("first"))
     return found.join(F.broadcast(firsts), "part").select(
-        "doc_id", (F.col("first") + F.col("start_in_part")).alias("start"), "n_tokens", "ids_crc32", "ids")
+        "doc_id", (F.col("first") + F.col("start_in_part")).alias("start"), *names[3:])
