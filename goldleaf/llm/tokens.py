@@ -44,6 +44,7 @@ class WordEncoder:
         # A text that names special tokens is encoded whole, as such a name ends the word before it.
         self.names = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.ids: dict[str, bytes] = {}  # of words that follow a space
+        self.broken: set[str] = set()  # letters that normalizing turns into more than letters
         self.bytes = ByteLevel(add_prefix_space=False, use_regex=False)
         self.gap = self.bytes.pre_tokenize_str(" ")[0][0]
         normalizer = self.tokenizer.normalizer
@@ -64,7 +65,9 @@ class WordEncoder:
         tokenize, lead = self.tokenizer.model.tokenize, self.gap if self.space else ""
         learned, ids, ends = [], [], [0]
         for word, letters, known in zip(ascii + others, plain, mapped):
-            if letters.isalpha():
+            if not letters.isalpha():
+                self.broken.add(word)
+            else:
                 learned.append(word)
                 ids += [token.id for token in tokenize(lead + known)]
                 ends.append(len(ids) * ID_TYPE.itemsize)
@@ -79,7 +82,7 @@ class WordEncoder:
         tails = dict(zip(signs, self._encode(list(signs))))
         others = []
         for word, stem in zip(words, stems):
-            if not stem.isalpha() or stem not in self.ids:
+            if not stem.isalpha() or stem in self.broken:
                 others.append(word)
             elif stem != word:
                 self.ids[word] = self.ids[stem] + tails[word[len(stem):]]
