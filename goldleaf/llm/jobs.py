@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from goldleaf.llm import (
-    conversations, decontamination, near_duplicates, packing, quality, repeated_text, secrets, sharding, storage,
+    collocations, conversations, decontamination, near_duplicates, packing, quality, repeated_text, secrets, sharding, storage,
     token_codes, toxicity)
 
 
@@ -77,3 +77,8 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """The group of nearly equal texts that each document belongs to, named by its smallest id."""
     return near_duplicates.group_near_duplicates(_read(spark, source_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.find_collocations(_read(spark, source_dir, "documents"))
