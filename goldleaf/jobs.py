@@ -20,7 +20,7 @@ from goldleaf.plans import integrity, loads, quality, reports
 from goldleaf.plans import silver as silver_plans
 from goldleaf.plans.loads import ensure_layers, refresh_silver_table
 from goldleaf.settings import Layers, RunClock
-from goldleaf.sources import csv_lines
+from goldleaf.sources import csv_lines, table_scan
 from goldleaf.sources.raw import RawTables
 
 
@@ -35,7 +35,7 @@ def _gold(spark: SparkSession, source_dir: str) -> gold_plans.GoldTables:
 def _refresh(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     layers = Layers.from_session(spark)
     refresh_silver_table(spark, name, _silver(spark, source_dir).table(name), layers)
-    return spark.table(f"{layers.silver}.{name}")
+    return table_scan(spark, f"{layers.silver}.{name}")
 
 
 # --- silver refreshes -------------------------------------------------------
@@ -86,7 +86,7 @@ def _publish(spark: SparkSession, source_dir: str, view: str) -> DataFrame:
     for name in _VIEW_INPUTS[view]:
         refresh_silver_table(spark, name, silver.table(name), layers)
     gold_plans.publish_gold_views(spark, layers)
-    return spark.table(f"{layers.gold}.{view}")
+    return gold_plans.read_gold(spark, view, layers)
 
 
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -21,8 +21,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from goldleaf.plans.silver import SilverTables
+from goldleaf.schemas import SOURCE_TABLES
 from goldleaf.settings import Layers
-from goldleaf.sources.catalog import publish_view
+from goldleaf.sources.catalog import publish_view, table_scan
 
 DIM_CUSTOMERS_SQL = """
 SELECT
@@ -144,3 +145,12 @@ def publish_gold_views(spark: SparkSession, layers: Layers | None = None) -> lis
     publish_view(spark, f"{gold}.fact_sales", fact)
     names.append(f"{gold}.fact_sales")
     return names
+
+
+def read_gold(spark: SparkSession, view: str, layers: Layers | None = None) -> DataFrame:
+    """A published view over the newest silver tables, also those that other sessions have refreshed."""
+    layers = layers or Layers.from_session(spark)
+    for table in SOURCE_TABLES:
+        if spark.catalog.tableExists(f"{layers.silver}.{table}"):
+            spark.catalog.refreshTable(f"{layers.silver}.{table}")
+    return table_scan(spark, f"{layers.gold}.{view}")

@@ -39,7 +39,6 @@ from goldleaf.settings import RunClock
 CUSTOMER_TIE_BREAK = ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")
 PRODUCT_TIE_BREAK = ("prd_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_end_dt")
 NEXT_START = "__next_start"
-# Session setting: largest product table whose history uses the plain window.
 
 
 def _clock(clock: RunClock | None) -> RunClock:

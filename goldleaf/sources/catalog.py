@@ -1,15 +1,18 @@
 """Layer databases and tables in the session catalog.
 
-Tables are Parquet tables that name their folder below their database's
-location, which on a cluster is shared storage. A catalog that forgets its
-tables between processes therefore finds their files again. Writes are full
-refreshes: the table is replaced by the new rows, so a rerun never duplicates
-data.
+Tables are Parquet tables. Each refresh writes its rows to a new folder below
+the table's own, and only then does the table switch to it. So a reader that has
+begun keeps the rows it began with, whoever refreshes meanwhile, and a write that
+fails changes nothing. Older folders stay for such readers until an operator
+removes them or the layers are reset. A catalog that forgets its tables between
+processes finds the newest complete folder again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,26 +22,59 @@ from goldleaf.schemas import BRONZE_DDL, SILVER_DDL, TEXT_WIDTH, schema_of
 from goldleaf.settings import Layers
 
 
-def ensure_table(spark: SparkSession, table: str, ddl: str) -> None:
-    """Create ``database.table`` unless the catalog knows it, over the files it may already have."""
+def _table_folder(spark: SparkSession, table: str) -> str:
     database, name = table.rsplit(".", 1)
-    location = spark.catalog.getDatabase(database).locationUri.rstrip("/")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl}) USING parquet LOCATION '{location}/{name}'")
+    return f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/{name}"
+
+
+def _newest_version(spark: SparkSession, folder: str) -> str | None:
+    """The last folder in ``folder`` that a refresh has completed."""
+    jvm = spark.sparkContext._jvm
+    done = jvm.org.apache.hadoop.fs.Path(f"{folder}/version-*/_SUCCESS")
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+    return max((str(status.getPath().getParent()) for status in found), default=None)
+
+
+def switch_table(spark: SparkSession, table: str, ddl: str, folder: str) -> None:
+    """Let ``table`` have the rows in ``folder`` from now on; create it if the catalog doesn't know it."""
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.sql(f"CREATE TABLE {table} ({ddl}) USING parquet LOCATION '{folder}'")
+
+
+def ensure_table(spark: SparkSession, table: str, ddl: str) -> None:
+    """Create ``database.table`` unless the catalog knows it, over the rows it may already have."""
+    if not spark.catalog.tableExists(table):
+        folder = _table_folder(spark, table)
+        found = _newest_version(spark, folder)
+        if found is None:
+            found = new_version(spark, table)
+            spark.createDataFrame([], schema_of(ddl)).write.parquet(found)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl}) USING parquet LOCATION '{found}'")
+
+
+def new_version(spark: SparkSession, table: str) -> str:
+    """A folder for the next rows of ``table``; later ones sort after earlier ones."""
+    return f"{_table_folder(spark, table)}/version-{time.time_ns():020d}-{uuid4().hex[:8]}"
 
 
 def create_layers(spark: SparkSession, layers: Layers | None = None, reset: bool = False) -> Layers:
     """Create the three layer databases and the twelve typed tables if missing.
 
-    With ``reset=True`` the twelve tables are emptied, whatever they held.
+    With ``reset=True`` the three databases are dropped first, with all tables,
+    views and stored rows in them; other databases are left alone.
     """
     layers = layers or Layers.from_session(spark)
     for db in (layers.bronze, layers.silver, layers.gold):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+        if reset:
+            spark.sql(f"DROP DATABASE {db} CASCADE")
+            spark.sql(f"CREATE DATABASE {db}")
     for db, ddls in ((layers.bronze, BRONZE_DDL), (layers.silver, SILVER_DDL)):
         for table, ddl in ddls.items():
             ensure_table(spark, f"{db}.{table}", ddl)
-            if reset:
-                full_refresh(spark.createDataFrame([], schema_of(ddl)), f"{db}.{table}", ddl)
     return layers
 
 
@@ -68,27 +104,28 @@ def audit_stamp(df: DataFrame, loaded_at: dt.datetime, column: str = "dwh_create
     return df.withColumn(column, wall_clock(loaded_at))
 
 
+def write_version(df: DataFrame, table: str, ddl: str, check_width: bool = False) -> tuple[str, int]:
+    """Write ``df`` as a new version of ``table`` that nobody reads yet; return its folder and row count.
+
+    Rows are conformed to ``ddl``; ``check_width`` also enforces the text width of layer tables. The count is
+    observed while writing (no second pass over the data).
+    """
+    folder = new_version(df.sparkSession, table)
+    observation = Observation()
+    conform_schema(df, schema_of(ddl), check_width=check_width).observe(
+        observation, F.count(F.lit(1)).alias("rows")).write.parquet(folder)
+    return folder, int(observation.get["rows"])
+
+
 def full_refresh(df: DataFrame, table: str, ddl: str, check_width: bool = False) -> int:
     """Replace the contents of ``table`` with ``df`` and return the rows written.
 
-    The row count is observed while writing (no second pass over the data).
-    The refresh is not atomic: after a failed write the table may be empty,
-    and rerunning the load restores it.
-    The table is created first if it does not exist, and rows are conformed to
-    ``ddl``; ``check_width`` also enforces the text width of layer tables.
+    Readers see either all old or all new rows. After a failed write the table is as it was. The table is created if
+    it does not exist.
     """
-    spark = df.sparkSession
-    ensure_table(spark, table, ddl)
-    df = conform_schema(df, schema_of(ddl), check_width=check_width)
-    observation = Observation()
-    observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-    try:
-        observed.write.insertInto(table, overwrite=True)
-    finally:
-        # An overwrite that failed midway may already have removed the old
-        # files; drop cached listings so readers see the table as it is.
-        spark.catalog.refreshTable(table)
-    return int(observation.get["rows"])
+    folder, rows = write_version(df, table, ddl, check_width)
+    switch_table(df.sparkSession, table, ddl, folder)
+    return rows
 
 
 def publish_view(spark: SparkSession, name: str, select_sql: str) -> None:
@@ -97,7 +134,8 @@ def publish_view(spark: SparkSession, name: str, select_sql: str) -> None:
 
 
 def table_scan(spark: SparkSession, table: str, columns: dict[str, str] | list[str] | None = None) -> DataFrame:
-    """Read a table, optionally only some columns, optionally renamed (``{old: new}``)."""
+    """Read the current version of a table, optionally only some columns, optionally renamed (``{old: new}``)."""
+    spark.catalog.refreshTable(table)  # another session may have switched it
     df = spark.table(table)
     if columns is None:
         return df

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from goldleaf.schemas import BRONZE_DDL, bronze_schema
+from goldleaf.sources.catalog import table_scan
 
 
 def read_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -69,4 +70,4 @@ class CatalogTables(TableSet):
         self.database = database
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.table(f"{self.database}.{name}")
+        return table_scan(self.spark, f"{self.database}.{name}")

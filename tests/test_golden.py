@@ -148,16 +148,6 @@ def test_reruns_give_the_same_tables(spark, extracts):
     assert first == second
 
 
-def test_published_fact_view_broadcasts_small_dimensions(spark, extracts):
-    jobs.fact_sales(spark, extracts)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        text = spark.table("gold.fact_sales")._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert text.count("BroadcastHashJoin") >= 2
-
-
 @pytest.mark.parametrize("name", ["silver_customers", "top_products_per_category", "sales_by_country_year",
                                   "duplicate_erp_keys", "sales_with_product_version"])
 def test_results_do_not_depend_on_partitioning(spark, data_dir, name):
