@@ -7,9 +7,9 @@ by blocks of their bits: with one block more than the radius, two fingerprints
 within the radius agree in a block, so none is missed. Candidates are then
 compared exactly, shingle by shingle with their counts.
 
-Case and punctuation do not matter. Items of fewer than five words are too
-short to be told from ordinary text and are never found; null and empty texts
-hold nothing. Documents are matched by ``doc_id``; rows without one are left out.
+Case and punctuation do not matter. Items of fewer than five words have to occur
+whole; null and empty texts hold nothing. Documents are matched by ``doc_id``;
+rows without one are left out, and repeated rows count once.
 """
 
 from __future__ import annotations
@@ -30,15 +30,27 @@ BLOCKS = RADIUS + 1
 PUNCTUATION = ".,;:!?\"'()[]"
 
 
-def _shingles(df: DataFrame) -> DataFrame:
-    """Replace ``text`` by ``hashes``, one for each 5 words in a row; shorter texts have none."""
+def _shingles(df: DataFrame, length: int = SHINGLE) -> DataFrame:
+    """Replace ``text`` by ``hashes``, one for each ``length`` words in a row; shorter texts have none."""
     plain = F.translate(F.lower("text"), "\t\n\x0b\x0c\r" + PUNCTUATION, "     ")
     # Generators keep the optimizer from splitting a text anew for each of its words.
     words = F.transform(F.array_remove(F.split(plain, " "), ""), lambda word: F.xxhash64(word))
     df = df.select("*", F.explode(F.array(words)).alias("words")).drop("text")
-    hashes = F.transform(F.sequence(F.lit(0), F.size("words") - SHINGLE),
-                         lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(SHINGLE)]))
-    return df.where(F.size("words") >= SHINGLE).select("*", F.explode(F.array(hashes)).alias("hashes")).drop("words")
+    hashes = F.transform(F.sequence(F.lit(0), F.size("words") - length),
+                         lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(length)]))
+    return df.where(F.size("words") >= length).select("*", F.explode(F.array(hashes)).alias("hashes")).drop("words")
+
+
+def _short_leaks(texts: DataFrame, benchmark: DataFrame) -> list[DataFrame]:
+    """Where items of fewer than ``SHINGLE`` words occur, for each such length that the benchmark has."""
+    found = []
+    for length in range(1, SHINGLE):
+        items = _shingles(benchmark, length).where(F.size("hashes") == 1).select("item_id", F.col("hashes")[0].alias("hash"))
+        if not items.isEmpty():
+            places = _shingles(texts, length).select("doc_id", F.posexplode("hashes").alias("at", "hash"))
+            found.append(places.join(stored(items, "short-items"), "hash").groupBy("doc_id", "item_id").agg(
+                F.min("at").alias("first_word"), F.lit(1.0).alias("similarity")))
+    return found
 
 
 def _fingerprint() -> Column:
@@ -64,20 +76,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     parts = stored(items.select("item_id", "n", F.posexplode("hashes").alias("at", "hash")), "benchmark-shingles")
     texts = docs.select("doc_id", "text").where("doc_id is not null")
 
-    places = _shingles(texts).select("doc_id", F.posexplode("hashes").alias("at", "hash"))
+    # A doc_id may come with several texts; each is searched by itself.
+    copy = F.xxhash64("text").alias("copy")
+    places = _shingles(texts.select("doc_id", copy, "text")).select("doc_id", "copy", F.posexplode("hashes").alias("at", "hash"))
     starts = places.join(parts.withColumnRenamed("at", "offset"), "hash").select(
-        "doc_id", "n", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start")).distinct()
+        "doc_id", "copy", "n", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start"), "item_id").distinct()
     starts = stored(starts, "window-starts")
-    by_doc = starts.groupBy("doc_id").agg(F.collect_set(F.struct("n", "start")).alias("windows"))
-    hashes = _shingles(texts.join(stored(by_doc, "windows"), "doc_id")).select("doc_id", "hashes", F.inline("windows"))
-    rows = stored(hashes.select("doc_id", "n", "start", F.explode(F.expr("slice(hashes, start + 1, n)")).alias("hash")),
+    by_doc = starts.groupBy("doc_id", "copy").agg(F.collect_set(F.struct("n", "start")).alias("windows"))
+    leaky = texts.select("doc_id", copy, "text").join(stored(by_doc, "windows"), ["doc_id", "copy"]).dropDuplicates(["doc_id", "copy"])
+    hashes = _shingles(leaky).select("doc_id", "copy", "hashes", F.inline("windows"))
+    rows = stored(hashes.select("doc_id", "copy", "n", "start", F.explode(F.expr("slice(hashes, start + 1, n)")).alias("hash")),
                   "window-shingles")
 
-    window = ["doc_id", "n", "start"]
+    window = ["doc_id", "copy", "n", "start"]
     prints = rows.groupBy(*window).agg(_fingerprint().alias("print"), F.count("*").alias("size"))
     known = parts.groupBy("item_id", "n").agg(_fingerprint().alias("item_print"))
-    near = prints.withColumn("block", F.explode(_blocks("print"))).join(
-        known.withColumn("block", F.explode(_blocks("item_print"))), ["n", "block"])
+    # Only items that share a shingle with the window at its place are looked up.
+    near = prints.join(starts, window).withColumn("block", F.explode(_blocks("print"))).join(
+        known.withColumn("block", F.explode(_blocks("item_print"))), ["item_id", "n", "block"])
     near = near.where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
     near = near.select(*window, "size", "item_id").distinct()
 
@@ -87,8 +103,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     shared = shared.groupBy(*window, "size", "item_id").agg(F.sum(F.least("count", "item_count")).alias("shared"))
     found = shared.withColumn("similarity", F.col("shared") / (F.col("size") + F.col("n") - F.col("shared")))
     best = F.max(F.struct("similarity", (-F.col("start")).alias("before"))).alias("best")
-    return found.where(F.col("similarity") >= SIMILARITY).groupBy("doc_id", "item_id").agg(best).select(
+    long = found.where(F.col("similarity") >= SIMILARITY).groupBy("doc_id", "item_id").agg(best).select(
         "doc_id", "item_id", (-F.col("best.before")).alias("first_word"), "best.similarity")
+    return reduce(DataFrame.unionAll, [long, *_short_leaks(texts, benchmark.select("item_id", "text"))])
 
 
 def drop_leaking_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -189,9 +189,10 @@ def _candidates(texts: DataFrame) -> DataFrame:
     """
     buckets = texts.select("doc_id", F.explode("bands").alias("band"))
     sets = buckets.groupBy("band").agg(
-        F.count("*").alias("n"), F.min("doc_id").alias("first"), F.bit_xor(F.xxhash64("doc_id")).alias("members")).where("n > 1")
+        F.count("*").alias("n"), F.min("doc_id").alias("first"), F.bit_xor(F.xxhash64("doc_id")).alias("members"),
+        F.sum(F.shiftright(F.xxhash64("doc_id"), 32)).alias("total")).where("n > 1")  # repeated rows cancel out in the first
     # The same texts mostly meet in many bands; one of them is enough.
-    sets = sets.groupBy("members", "n", "first").agg(F.min("band").alias("band"))
+    sets = sets.groupBy("members", "total", "n", "first").agg(F.min("band").alias("band"))
     part = F.pmod(F.xxhash64("doc_id", "band"), F.ceil(F.col("n") / MOST_CANDIDATES))
     members = buckets.join(sets, "band").select("band", part.alias("part"), "doc_id")
     ordered = members.join(texts.select("doc_id", "sketch"), "doc_id").select("band", "part", "doc_id", "sketch")
@@ -204,11 +205,15 @@ def _checked(links: DataFrame, docs: DataFrame) -> DataFrame:
     """The links whose texts are as similar as they must be."""
     ends = links.select("u", "v", F.explode(F.array("u", "v")).alias("doc_id"))
     pairs = ends.join(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), "doc_id")
-    pairs = pairs.groupBy("u", "v").agg(F.collect_list("text").alias("texts"))
+    pairs = pairs.groupBy("u", "v").agg(F.collect_list(F.struct("doc_id", "text")).alias("texts"))
 
     def check(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(u, v) for u, v, texts in arrow_rows([batch]) if similarity(*texts) >= SIMILARITY]
+            rows = []
+            for u, v, texts in arrow_rows([batch]):
+                text = {t["doc_id"]: t["text"] for t in texts}  # repeated rows come more than once
+                if similarity(text[u], text[v]) >= SIMILARITY:
+                    rows.append((u, v))
             yield pa.record_batch([pa.array([r[k] for r in rows], pa.int64()) for k in (0, 1)], names=["u", "v"])
 
     return pairs.mapInArrow(check, "u long, v long")
@@ -297,8 +302,8 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``class_id`` of each document: the smallest ``doc_id`` of its group.
 
     Groups are what links of at least ``SIMILARITY`` connect; texts of the same
-    words always are linked. Null, empty and blank texts count as equal. ``doc_id`` is unique; rows
-    without one keep a null class.
+    words always are linked. Null, empty and blank texts count as equal. Repeated rows have the same class; rows
+    without ``doc_id`` keep a null class.
     """
     signed = stored(docs.select("doc_id", "text").mapInArrow(
         _sign, "doc_id long, copy binary, bands array<long>, sketch binary"), "signatures")
