@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from goldleaf import streaming
 from goldleaf.plans import gold as gold_plans
-from goldleaf.plans import integrity, loads, quality, reports
+from goldleaf.plans import change_log, customers, integrity, keyed_star, loads, products, quality, reports
 from goldleaf.plans import silver as silver_plans
 from goldleaf.plans.loads import ensure_layers, refresh_silver_table
 from goldleaf.settings import Layers, RunClock
@@ -439,3 +439,35 @@ def customer_cohort_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 def product_cost_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each product version's cost next to the previous version's cost."""
     return silver_plans.product_cost_history(RawTables(spark, source_dir).products)
+
+
+# --- customers and products in depth ----------------------------------------------
+
+def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's versions over repeated registrations, with validity dates."""
+    return customers.customer_history(RawTables(spark, source_dir).customers)
+
+
+def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recency, frequency and amount of purchases, scored from 1 to 5."""
+    return customers.customer_rfm_scores(_silver(spark, source_dir))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products found in one order, with how much more often than by chance."""
+    return products.products_bought_together(RawTables(spark, source_dir).sales)
+
+
+def gross_margin_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, cost and margin per product number, costed as of the order date."""
+    return products.gross_margin_by_product(_silver(spark, source_dir))
+
+
+def cleaning_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw values that the cleaning changed, with what they became and in how many rows."""
+    return change_log.cleaning_change_log(RawTables(spark, source_dir), RunClock.from_session(spark))
+
+
+def keyed_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh the stored star schema with lasting integer keys; return its fact."""
+    return keyed_star.refresh_keyed_star(_silver(spark, source_dir))

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import time
 from collections.abc import Iterable
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +20,12 @@ from goldleaf.plans import quality
 from goldleaf.plans.gold import GOLD_VIEWS, publish_gold_views
 from goldleaf.plans.silver import SILVER_BUILDS, StoredSilver
 from goldleaf.schemas import BRONZE_DDL, SILVER_DDL, SOURCE_TABLES
-from goldleaf.settings import Layers, RunClock, state_root
+from goldleaf.settings import Layers, RunClock
 from goldleaf.sources import csv_lines
-from goldleaf.sources.catalog import create_layers, full_refresh, wall_clock
+from goldleaf.sources.catalog import create_layers, full_refresh, table_scan, wall_clock
+from goldleaf.sources.csv_files import read_landed_files
 from goldleaf.sources.raw import CatalogTables, TableSet
+from goldleaf.sources.scratch import stored_for_now
 
 SILVER_LOG_DDL = "table_name STRING, rows_in BIGINT, rows_out BIGINT, status STRING, message STRING"
 SILVER_RUN_LOG_DDL = f"{SILVER_LOG_DDL}, seconds DOUBLE, error_condition STRING, sql_state STRING"
@@ -62,32 +63,39 @@ def load_bronze(spark: SparkSession, lines: DataFrame, layers: Layers | None = N
     all its files.
 
     The parsed lines are written once to the shared state folder, a folder for
-    each target table, so each table's load reads only its own. How long each
-    table took is kept in ``{bronze}.load_times``.
+    each target table, so each table's load reads only its own; they are removed
+    after the load. How long each table took is kept in ``{bronze}.load_times``.
     """
     layers = ensure_layers(spark, layers)
-    parsed = csv_lines.stage_lines(lines)
-    path = f"{state_root(spark)}/parsed-lines-{uuid4().hex}"
-    parsed.write.partitionBy("table_name").parquet(path)
-    staged = spark.read.schema(parsed.schema).parquet(path)
     log_table = f"{layers.bronze}.{LOAD_LOG_TABLE}"
-    full_refresh(csv_lines.file_log(staged, max_rejected), log_table, csv_lines.LOG_DDL)
-    full_refresh(csv_lines.rejected_lines(staged), f"{layers.bronze}.{REJECTS_TABLE}",
-                 csv_lines.REJECTS_DDL)
-    log = spark.table(log_table)
-    failed = [r.file_path for r in log.where(F.col("status") == "failed").select("file_path").collect()]
-    if failed:
-        raise LoadError(f"bronze load failed: too many rejected lines in {', '.join(failed)}", log)
-    times = []
-    for table in BRONZE_DDL:
-        started = time.perf_counter()
-        rows = full_refresh(csv_lines.loaded_rows(staged, table), f"{layers.bronze}.{table}", BRONZE_DDL[table],
-                     check_width=True)
-        times.append((table, rows, time.perf_counter() - started))
+    with stored_for_now(csv_lines.stage_lines(lines), "parsed-lines", ["table_name"]) as staged:
+        full_refresh(csv_lines.file_log(staged, max_rejected), log_table, csv_lines.LOG_DDL)
+        full_refresh(csv_lines.rejected_lines(staged), f"{layers.bronze}.{REJECTS_TABLE}", csv_lines.REJECTS_DDL)
+        log = table_scan(spark, log_table)
+        failed = [r.file_path for r in log.where(F.col("status") == "failed").select("file_path").collect()]
+        if failed:
+            raise LoadError(f"bronze load failed: too many rejected lines in {', '.join(failed)}", log)
+        times = []
+        for table in BRONZE_DDL:
+            started = time.perf_counter()
+            rows = full_refresh(csv_lines.loaded_rows(staged, table), f"{layers.bronze}.{table}", BRONZE_DDL[table],
+                                check_width=True)
+            times.append((table, rows, time.perf_counter() - started))
     full_refresh(spark.createDataFrame(times, BRONZE_TIMES_DDL), f"{layers.bronze}.load_times", BRONZE_TIMES_DDL)
     return log
 
 
+def load_csv_files(spark: SparkSession, folder: str, layers: Layers | None = None) -> DataFrame:
+    """Load the CSV files below ``folder`` into the six bronze tables, by the rules of ``load_bronze``.
+
+    Returns one row for each loaded line: the table, the file's path below the folder, the line number and the stored
+    values as text. Files may be of any size.
+    """
+    lines = read_landed_files(spark, folder)
+    load_bronze(spark, lines, layers)
+    return csv_lines.traced_rows(csv_lines.stage_lines(lines))
+
+
 # --- silver ---------------------------------------------------------------------
 
 def refresh_silver_table(spark: SparkSession, name: str, df: DataFrame, layers: Layers | None = None) -> int:
@@ -184,6 +192,7 @@ __all__ = [
     "LoadError",
     "ensure_layers",
     "load_bronze",
+    "load_csv_files",
     "load_silver",
     "publish_gold",
     "refresh_silver_table",

@@ -8,6 +8,7 @@ transforms shuffle (one window each); the others are map-only projections.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,9 +56,10 @@ def latest_registration(raw: DataFrame) -> DataFrame:
     return latest_per_key(raw, ["cst_id"], order)
 
 
-def clean_customers(winners: DataFrame, loaded_at: dt.datetime) -> DataFrame:
-    """Trim names and decode codes of already de-duplicated registrations."""
+def clean_customers(winners: DataFrame, loaded_at: dt.datetime, keep: Sequence[str] = ()) -> DataFrame:
+    """Trim names and decode codes of already de-duplicated registrations; columns in ``keep`` stay as they are."""
     cleaned = winners.select(
+        *keep,
         "cst_id",
         "cst_key",
         trim_spaces("cst_firstname").alias("cst_firstname"),
@@ -91,19 +93,22 @@ def silver_products(raw: DataFrame, clock: RunClock | None = None) -> DataFrame:
     The next start is found without gathering one key's versions in a single
     task (see ``with_neighbours``).
     """
-    start = F.col("prd_start_dt")
-    history = _product_history(raw)
-    cleaned = history.select(
+    return audit_stamp(clean_products(_product_history(raw)), _clock(clock).loaded_at)
+
+
+def clean_products(history: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The product rules for versions that know the start of the next one; columns in ``keep`` stay as they are."""
+    return history.select(
+        *keep,
         "prd_id",
         derive_category_id("prd_key").alias("cat_id"),
         derive_product_key("prd_key").alias("prd_key"),
         "prd_nm",
         fill_default("prd_cost", 0).alias("prd_cost"),
         decode_product_line("prd_line").alias("prd_line"),
-        timestamp_to_date(start).alias("prd_start_dt"),
+        timestamp_to_date("prd_start_dt").alias("prd_start_dt"),
         timestamp_to_date(NEXT_START).alias("prd_end_dt"),
     )
-    return audit_stamp(cleaned, _clock(clock).loaded_at)
 
 
 def silver_sales(raw: DataFrame, clock: RunClock | None = None) -> DataFrame:
@@ -111,9 +116,10 @@ def silver_sales(raw: DataFrame, clock: RunClock | None = None) -> DataFrame:
     return audit_stamp(clean_sales(raw), _clock(clock).loaded_at)
 
 
-def clean_sales(raw: DataFrame) -> DataFrame:
-    """The sales rules without the load stamp (shared by batch and streaming loads)."""
+def clean_sales(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The sales rules without the load stamp (shared by batch and streaming loads); columns in ``keep`` stay as they are."""
     return raw.select(
+        *keep,
         "sls_ord_num",
         "sls_prd_key",
         "sls_cust_id",
@@ -129,21 +135,31 @@ def clean_sales(raw: DataFrame) -> DataFrame:
 def silver_demographics(raw: DataFrame, clock: RunClock | None = None) -> DataFrame:
     """Strip the ``NAS`` prefix, drop birth dates after the cut-off, standardise gender."""
     clock = _clock(clock)
-    cleaned = raw.select(
+    return audit_stamp(clean_demographics(raw, clock.as_of), clock.loaded_at)
+
+
+def clean_demographics(raw: DataFrame, as_of: dt.date, keep: Sequence[str] = ()) -> DataFrame:
+    """The demographics rules without the load stamp; columns in ``keep`` stay as they are."""
+    return raw.select(
+        *keep,
         strip_prefix("cid", "NAS").alias("cid"),
-        null_after("bdate", clock.as_of).alias("bdate"),
+        null_after("bdate", as_of).alias("bdate"),
         decode_erp_gender("gen").alias("gen"),
     )
-    return audit_stamp(cleaned, clock.loaded_at)
 
 
 def silver_locations(raw: DataFrame, clock: RunClock | None = None) -> DataFrame:
     """Remove hyphens from customer numbers and standardise countries."""
-    cleaned = raw.select(
+    return audit_stamp(clean_locations(raw), _clock(clock).loaded_at)
+
+
+def clean_locations(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The location rules without the load stamp; columns in ``keep`` stay as they are."""
+    return raw.select(
+        *keep,
         remove_separator("cid", "-").alias("cid"),
         normalize_country("cntry").alias("cntry"),
     )
-    return audit_stamp(cleaned, _clock(clock).loaded_at)
 
 
 def silver_categories(raw: DataFrame, clock: RunClock | None = None) -> DataFrame:
