@@ -32,6 +32,7 @@ SILVER_RUN_LOG_DDL = f"{SILVER_LOG_DDL}, seconds DOUBLE, error_condition STRING,
 BRONZE_TIMES_DDL = "table_name STRING, rows_loaded BIGINT, seconds DOUBLE"
 GOLD_LOG_DDL = "view_name STRING, row_count BIGINT"
 REFRESH_DDL = "layer STRING, table_name STRING, row_count BIGINT"
+RESET_DDL = "layer STRING, table_name STRING, column_count INT, rows_before BIGINT, rows_after BIGINT"
 LOAD_LOG_TABLE = "load_log"
 REJECTS_TABLE = "load_rejects"
 QUALITY_TABLE = "quality_report"
@@ -50,6 +51,19 @@ def ensure_layers(spark: SparkSession, layers: Layers | None = None) -> Layers:
     return create_layers(spark, layers or Layers.from_session(spark), reset=False)
 
 
+def reset_warehouse(spark: SparkSession, layers: Layers | None = None) -> DataFrame:
+    """Drop the three layers with all they hold and create them anew; report the tables' rows before and after."""
+    layers = ensure_layers(spark, layers)
+    tables = [("bronze", layers.bronze, t) for t in BRONZE_DDL] + [("silver", layers.silver, t) for t in SILVER_DDL]
+    before = [table_scan(spark, f"{db}.{t}").count() for _, db, t in tables]
+    create_layers(spark, layers, reset=True)
+    rows = []
+    for (layer, db, table), n in zip(tables, before):
+        new = table_scan(spark, f"{db}.{table}")
+        rows.append((layer, table, len(new.columns), n, new.count()))
+    return spark.createDataFrame(rows, RESET_DDL)
+
+
 # --- bronze ---------------------------------------------------------------------
 
 def load_bronze(spark: SparkSession, lines: DataFrame, layers: Layers | None = None,
@@ -196,5 +210,6 @@ __all__ = [
     "load_silver",
     "publish_gold",
     "refresh_silver_table",
+    "reset_warehouse",
     "warehouse_refresh",
 ]
