@@ -402,6 +402,11 @@ def customer_upsert_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return streaming.customer_upsert_stream(spark, source_dir)
 
 
+def continuous_warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream landed lines into a live warehouse that begins with the given tables; return its sales fact."""
+    return streaming.continuous_warehouse_refresh(spark, source_dir)
+
+
 # --- further reports over the star schema -----------------------------------------
 
 def sales_by_age_band(spark: SparkSession, source_dir: str) -> DataFrame:

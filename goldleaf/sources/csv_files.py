@@ -29,7 +29,7 @@ def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     root = folder.rstrip("/").split("://")[-1].removeprefix("file:")
     start = F.when(F.locate(f"{root}/", F.col("path")) > 0, F.locate(f"{root}/", F.col("path")) + len(root) + 1)
     lines = reader.text(folder).select(
-        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("split"),
+        F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("path"), F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"))
     # A store may show its paths under another name; then the folder's own name marks where they begin.
     start = F.coalesce(start, F.locate(below, F.col("path")) + len(below))

@@ -1,6 +1,7 @@
 """Structured Streaming loads: arriving raw rows kept current in the cleaned layer."""
 
+from goldleaf.streaming.warehouse import continuous_warehouse_refresh
 from goldleaf.streaming.sales import incremental_sales_load
 from goldleaf.streaming.customers import customer_upsert_stream
 
-__all__ = ["customer_upsert_stream", "incremental_sales_load"]
+__all__ = ["continuous_warehouse_refresh", "customer_upsert_stream", "incremental_sales_load"]
