@@ -30,9 +30,9 @@ from goldleaf.llm.storage import stored
 LONGEST = 4
 LEAST = 30
 MOST = 2000
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 8_000_000
 # Rows that the quicksort gets at once, unless one pair of leading words has more.
-SORT_ROWS = 500_000
+SORT_ROWS = 200_000
 FILTER_BITS = 27
 # What Spark's bitmap functions put into one bitmap.
 BITMAP_BITS = 32768
@@ -41,8 +41,7 @@ PIECE_END = b"."
 # Piece ends become one sign, tabs spaces, and letters A to Z lower-case.
 LETTERS = bytes.maketrans(b",;:!?\n\x0b\x0c\r\tABCDEFGHIJKLMNOPQRSTUVWXYZ", b"......... abcdefghijklmnopqrstuvwxyz")
 
-BLOCK = pa.schema([("lang", pa.string()), ("n_words", pa.int64()), ("places", pa.binary()), ("hashes", pa.binary()),
-                   ("words", pa.list_(pa.struct([("hash", pa.int64()), ("word", pa.binary()), ("n", pa.int64())])))])
+WORD = pa.struct([("hash", pa.int64()), ("word", pa.binary()), ("n", pa.int64())])
 BLOCK_DDL = ("lang string, n_words long, places binary, hashes binary, words array<struct<hash: long, word: binary, n: long>>")
 WORDS = [f"w{i + 1}" for i in range(LONGEST)]
 
@@ -68,9 +67,11 @@ def _block(lang: str, texts: list[bytes]) -> pa.RecordBatch:
     places = places[places >= 0]
     hashes = np.array([0] + [xxhash.xxh3_64_intdigest(word, seed) or 1 for word in words], np.uint64)
     counts = np.bincount(places, minlength=len(hashes))
-    listed = [{"hash": h, "word": w, "n": n} for h, w, n in zip(hashes[1:].view(np.int64).tolist(), words, counts[1:].tolist())]
-    return pa.RecordBatch.from_pylist([{"lang": lang, "n_words": int(counts[1:].sum()), "places": places.tobytes(),
-                                        "hashes": hashes.tobytes(), "words": listed}], BLOCK)
+    listed = pa.StructArray.from_arrays([pa.array(hashes[1:].view(np.int64)), pa.array(words, pa.binary()), pa.array(counts[1:])],
+                                        fields=list(WORD))
+    return pa.RecordBatch.from_arrays([
+        pa.array([lang]), pa.array([counts[1:].sum()], pa.int64()), pa.array([places.tobytes()]), pa.array([hashes.tobytes()]),
+        pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), listed)], names=["lang", "n_words", "places", "hashes", "words"])
 
 
 def _blocks(batches) -> Iterator[pa.RecordBatch]:
