@@ -30,7 +30,7 @@ from goldleaf.llm.storage import stored
 LONGEST = 4
 LEAST = 30
 MOST = 2000
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 2_000_000
 # Rows that the quicksort gets at once, unless one pair of leading words has more.
 SORT_ROWS = 200_000
 FILTER_BITS = 27
