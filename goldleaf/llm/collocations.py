@@ -33,7 +33,7 @@ MOST = 2000
 BLOCK_BYTES = 2_000_000
 # Rows that the quicksort gets at once, unless one pair of leading words has more.
 SORT_ROWS = 200_000
-FILTER_BITS = 27
+FILTER_BITS = 26
 # What Spark's bitmap functions put into one bitmap.
 BITMAP_BITS = 32768
 
@@ -102,7 +102,7 @@ class HashFilter:
         found = hashes.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(
             F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
         bits = np.zeros((2 + (1 << FILTER_BITS) // BITMAP_BITS, BITMAP_BITS // 8), np.uint8)
-        for part, marked in found.collect():  # at most 16 MB, whatever the input
+        for part, marked in found.collect():  # at most 8 MB, whatever the input
             bits[part] = np.frombuffer(marked, np.uint8)
         # Spark puts slot 0 into part 0 and begins part 1 with slot 1.
         self.bits = hashes.sparkSession.sparkContext.broadcast(bits)
