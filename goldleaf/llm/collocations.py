@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from goldleaf.llm.storage import stored
+from goldleaf.llm.tokens import arrow_rows
 
 LONGEST = 4
 LEAST = 30
@@ -77,15 +78,15 @@ def _block(lang: str, texts: list[bytes]) -> pa.RecordBatch:
 def _blocks(batches) -> Iterator[pa.RecordBatch]:
     held: dict[str, list[bytes]] = {}
     sizes: dict[str, int] = {}
-    for batch in batches:
-        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            held.setdefault(lang, []).append(text)
-            sizes[lang] = sizes.get(lang, 0) + len(text)
-            if sizes[lang] >= BLOCK_BYTES:
-                yield _block(lang, held.pop(lang))
-                del sizes[lang]
+    for lang, text in arrow_rows(batches):
+        held.setdefault(lang, []).append(text)
+        sizes[lang] = sizes.get(lang, 0) + len(text)
+        if sizes[lang] >= BLOCK_BYTES:
+            yield _block(lang, held.pop(lang))
+            del sizes[lang]
     for lang, texts in held.items():
         yield _block(lang, texts)
+    pa.default_memory_pool().release_unused()  # the worker process goes on to other tasks
 
 
 def _mixed(first: np.ndarray, second: np.ndarray) -> np.ndarray:
