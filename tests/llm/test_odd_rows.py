@@ -34,8 +34,8 @@ def operators(spark):
     }
 
 
-EXPECTED = {"quality": 7, "quality stage": 0, "secrets": 7, "secrets stage": 7, "toxicity": 7, "shards": 7, "leaks": 1,
-            "leaks stage": 6, "repeats": 7, "near-duplicates": 7, "near-duplicates stage": 4}
+EXPECTED = {"quality": 7, "quality stage": 0, "secrets": 7, "secrets stage": 7, "toxicity": 7, "shards": 7, "leaks": 3,
+            "leaks stage": 4, "repeats": 7, "near-duplicates": 7, "near-duplicates stage": 4}
 
 
 @pytest.mark.parametrize("name", [*EXPECTED, "packing"])
