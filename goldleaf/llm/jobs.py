@@ -55,8 +55,11 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The shard of each document, so that no shard holds more than 64 MiB of text."""
-    return sharding.assign_shards(_read(spark, source_dir, "documents"))
+    """Write all documents in shards of at most 64 MiB of text and list each one's shard, read back."""
+    docs = _read(spark, source_dir, "documents")
+    path = storage.new_path(docs, "shards")
+    sharding.write_shards(docs, path)
+    return sharding.read_shards(spark, path).select("doc_id", "n_bytes", "shard")
 
 
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:

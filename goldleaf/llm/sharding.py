@@ -12,7 +12,7 @@ import math
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from goldleaf.llm.storage import stored
@@ -21,6 +21,8 @@ MAX_BYTES = 64 << 20
 # Bits looked at beyond an even split, so that uneven shards rarely need another pass.
 SPARE_BITS = 3
 MOST_BITS = 30
+# Begins the name of every shard, so that no reader takes the bits for a number or an empty name for NULL.
+ROOT = "h"
 
 
 def _directory(cells: DataFrame, bits: int, max_bytes: int) -> DataFrame:
@@ -41,35 +43,42 @@ def _directory(cells: DataFrame, bits: int, max_bytes: int) -> DataFrame:
 
 
 def assign_shards(docs: DataFrame, max_bytes: int = MAX_BYTES) -> DataFrame:
-    """``doc_id``, text bytes and shard of each row; a shard is named by the hash bits that its rows share.
+    """The rows with their text bytes (``n_bytes``) and ``shard``, named by the hash bits that its rows share.
 
     Only a row that is over the limit by itself makes a shard that is. Null
-    texts have no bytes. If rows of equal ``doc_id`` are over the limit, they
-    part by their place in the table. An empty table gives no rows.
+    texts have no bytes. If rows of equal ``doc_id``, or without one, are over
+    the limit, they part by their place in the table. Columns of the table that
+    are called ``n_bytes`` or ``shard`` are replaced. An empty table gives no rows.
     """
     rows = docs.select(
-        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-        F.monotonically_increasing_id().alias("place"), F.lit("").alias("shard"))
-    rows, done = stored(rows, "shard-rows"), []
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("n_bytes", "shard")]).alias("row"),
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        F.monotonically_increasing_id().alias("place"), F.lit(ROOT).alias("shard"))
+    done = []
     for turn in count():
-        largest = rows.groupBy("shard").agg(F.sum("n_bytes").alias("n")).agg(F.max("n")).first()[0]
-        if largest is None:
-            break
+        largest = rows.groupBy("shard").agg(F.sum("n_bytes").alias("n")).agg(F.max("n")).first()[0] or 0
         bits = min(MOST_BITS, math.ceil(math.log2(largest / max_bytes + 1)) + SPARE_BITS)
-        key = F.xxhash64("doc_id", "place", F.lit(turn)) if turn else F.xxhash64("doc_id")
+        key = F.xxhash64("row.doc_id", "place", F.lit(turn)) if turn else F.xxhash64("row.doc_id")
         rows = rows.withColumn("cell", F.shiftrightunsigned(key, 64 - bits))
         cells = rows.groupBy("shard", "cell").agg(F.sum("n_bytes").alias("bytes"), F.count("*").alias("n"))
-        directory = stored(_directory(cells, bits, max_bytes), "shard-directory")
+        directory = stored(_directory(stored(cells, "shard-cells"), bits, max_bytes), "shard-directory")
         name = F.substring(F.lpad(F.bin("cell"), bits, "0"), F.lit(1), F.col("depth"))
         dealt = rows.join(directory, ["shard", "cell"]).withColumn("shard", F.concat("shard", name))
-        done.append(dealt.where("not over").select("doc_id", "n_bytes", "shard"))
+        done.append(dealt.where("not over").select("row.*", "n_bytes", "shard"))
         if directory.where("over").isEmpty():
-            break
-        rows = stored(dealt.where("over").select("doc_id", "n_bytes", "place", "shard"), "shard-rows")
-    return reduce(DataFrame.unionAll, done) if done else rows.select("doc_id", "n_bytes", "shard")
+            return reduce(DataFrame.unionAll, done)
+        # Places are kept from here on, as they tell rows apart.
+        rows = stored(dealt.where("over").select("row", "n_bytes", "place", "shard"), "shard-rows")
 
 
 def write_shards(docs: DataFrame, path: str, max_bytes: int = MAX_BYTES) -> None:
-    """Write the documents (of unique ``doc_id``) as Parquet with a folder for each shard."""
-    shards = assign_shards(docs, max_bytes).select("doc_id", "shard")
-    docs.drop("shard").join(shards, "doc_id").repartition("shard").write.partitionBy("shard").parquet(path)
+    """Write all rows as Parquet files, with a folder for each shard (``shard=<name>``)."""
+    dealt = assign_shards(docs, max_bytes)
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # Shards are half full or more as a rule, so a task writes about one of them.
+    dealt.repartition(1 + 2 * total // max_bytes, "shard").write.partitionBy("shard").parquet(path)
+
+
+def read_shards(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of all shards with the name of each one's ``shard``; a filter on it reads that shard alone."""
+    return spark.read.parquet(path)
