@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from goldleaf.llm.storage import stored
+from goldleaf.llm.storage import small_batches, stored
 from goldleaf.llm.tokens import arrow_rows
 
 LONGEST = 4
@@ -255,16 +255,17 @@ def find_collocations(docs: DataFrame, least: int = LEAST, most: int = MOST) ->
     words, and a repeated row counts again.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    blocks = stored(texts.mapInArrow(_blocks, BLOCK_DDL), "word-blocks")
-    counted = blocks.select("lang", F.inline("words")).groupBy("lang", "hash", "word").agg(F.sum("n").alias("n"))
-    words = stored(counted.where(F.col("n") >= least), "frequent-words")
-    pairs = _pairs(blocks, HashFilter(words, "hash")).groupBy("pair", "w1", "w2").agg(F.sum("n").alias("n"))
-    pairs = stored(pairs.where(F.col("n") >= least), "frequent-pairs")
-    longer = _longer_phrases(_suffixes(blocks, HashFilter(pairs, "pair")), least)
-    none = F.lit(0).cast("long")
-    phrases = pairs.select("w1", "w2", none.alias("w3"), none.alias("w4"), "n").unionByName(longer)
-    size = F.when(F.col("w3") == 0, 2).when(F.col("w4") == 0, 3).otherwise(4)
-    phrases = stored(phrases.select(_key([F.col(w) for w in WORDS]).alias("key"), *WORDS, size.alias("size"), "n"), "frequent-phrases")
+    with small_batches(docs.sparkSession):  # a row of blocks has megabytes
+        blocks = stored(texts.mapInArrow(_blocks, BLOCK_DDL), "word-blocks")
+        counted = blocks.select("lang", F.inline("words")).groupBy("lang", "hash", "word").agg(F.sum("n").alias("n"))
+        words = stored(counted.where(F.col("n") >= least), "frequent-words")
+        pairs = _pairs(blocks, HashFilter(words, "hash")).groupBy("pair", "w1", "w2").agg(F.sum("n").alias("n"))
+        pairs = stored(pairs.where(F.col("n") >= least), "frequent-pairs")
+        longer = _longer_phrases(_suffixes(blocks, HashFilter(pairs, "pair")), least)
+        none = F.lit(0).cast("long")
+        phrases = pairs.select("w1", "w2", none.alias("w3"), none.alias("w4"), "n").unionByName(longer)
+        size = F.when(F.col("w3") == 0, 2).when(F.col("w4") == 0, 3).otherwise(4)
+        phrases = stored(phrases.select(_key([F.col(w) for w in WORDS]).alias("key"), *WORDS, size.alias("size"), "n"), "frequent-phrases")
     counts = words.select(_key([F.col("hash")]).alias("key"), "n").unionAll(phrases.select("key", "n"))
     langs = words.select(F.col("hash").alias("w1"), "lang")
     scored = stored(_scored(_not_inside(phrases), counts).join(langs, "w1"), "scored-phrases")
