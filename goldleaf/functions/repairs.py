@@ -19,10 +19,13 @@ def fill_default(c: ColumnOrName, value) -> Column:
 
 def repair_sales(sales: ColumnOrName = "sls_sales", qty: ColumnOrName = "sls_quantity",
                  price: ColumnOrName = "sls_price") -> Column:
-    """Quantity times absolute price when raw sales is NULL, not positive or inconsistent."""
+    """Quantity times absolute price when raw sales is NULL, not positive or inconsistent.
+
+    An amount beyond the INT range becomes NULL, so that one wrong line doesn't stop a load.
+    """
     sales, qty, price = _col(sales), _col(qty), _col(price)
-    expected = qty * F.abs(price)
-    return F.when(sales.isNull() | (sales <= 0) | (sales != expected), expected).otherwise(sales)
+    expected = qty.cast("long") * F.abs(price.cast("long"))
+    return F.when(sales.isNull() | (sales <= 0) | (sales != expected), expected.try_cast("int")).otherwise(sales)
 
 
 def repair_price(sales: ColumnOrName = "sls_sales", qty: ColumnOrName = "sls_quantity",

@@ -262,7 +262,7 @@ def repaired_sales_by_product(raw_sales: DataFrame) -> DataFrame:
     One aggregate with map-side partial counts.
     """
     sales, qty, price = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
-    amount_repaired = sales.isNull() | (sales <= 0) | (sales != qty * F.abs(price))
+    amount_repaired = sales.isNull() | (sales <= 0) | (sales != qty.cast("long") * F.abs(price.cast("long")))
     price_repaired = price.isNull() | (price <= 0)
     counted = raw_sales.groupBy(fold("sls_prd_key").alias("k")).agg(
         F.min("sls_prd_key").alias("sls_prd_key"),

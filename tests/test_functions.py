@@ -144,3 +144,11 @@ def test_join_operators_fold_keys_keep_unmatched_and_multiply(spark):
     assert flags == {"k1": True, "K2 ": True, " k3": False, None: False}
     missing = sorted((r.lk for r in without_match(left, right, F.col("lk"), F.col("rk")).collect()), key=repr)
     assert missing == sorted([" k3", None], key=repr)
+
+
+def test_amounts_beyond_the_int_range_become_null(spark):
+    df = spark.createDataFrame([(None, 2_000_000, 5_000), (7, 3, -2147483648), (None, 2, -5)],
+                               "sls_sales int, sls_quantity int, sls_price int")
+    found = df.select(G.repair_sales().alias("s"))
+    assert found.dtypes == [("s", "int")]
+    assert [r.s for r in found.collect()] == [None, None, 10]
