@@ -18,7 +18,9 @@ def count_below(df: DataFrame, column: str, name: str, ranges: int = RANGES) ->
     counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("__n"))
     steps = [i / ranges for i in range(1, ranges)]
     bounds = counts.agg(F.percentile_approx(column, steps)).scalar()
-    part = F.aggregate("__bounds", F.lit(0), lambda n, bound: n + F.when(bound <= F.col(column), 1).otherwise(0))
+    halves = F.array(*[F.lit(1 << i) for i in reversed(range(ranges.bit_length()))])  # binary search: how many bounds are not above
+    part = F.aggregate(halves, F.lit(0), lambda n, half: n + F.when(
+        F.get("__bounds", n + half - 1) <= F.col(column), half).otherwise(0))
     ranged = counts.withColumn("__bounds", bounds).select(column, "__n", part.alias("__part"))
     totals = ranged.groupBy("__part").agg(F.sum("__n").alias("__total"))
     earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)

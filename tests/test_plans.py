@@ -3,6 +3,7 @@
 import pytest
 
 from goldleaf import jobs
+from goldleaf.operators import count_below
 from goldleaf.plans.silver import SilverTables
 from goldleaf.sources.raw import RawTables
 
@@ -93,8 +94,7 @@ def test_partitioned_fact_join_splits_a_hot_product(spark, scratch):
 
     from goldleaf.plans.gold import GoldTables
     from goldleaf.plans.silver import SilverTables
-    from tests.fixtures import write_extracts
-
+    
     # Made-up extracts: product HOT carries a third of all sales lines.
     products = [(i, f"AB-CD-P{i:04d}", f"Product {i}", 10, "M", dt.datetime(2020, 1, 1), None) for i in range(40)]
     products.append((999, "AB-CD-HOT", "Hot product", 10, "M", dt.datetime(2020, 1, 1), None))
@@ -125,3 +125,10 @@ def test_partitioned_fact_join_splits_a_hot_product(spark, scratch):
     assert len(rows) == len(sales)
     assert "BroadcastHashJoin" not in final
     assert "skew=true" in final
+
+
+@pytest.mark.parametrize("ranges", [2, 7, 8, 1000])
+def test_smaller_values_are_counted_over_ranges(spark, ranges):
+    values = [i * i % 97 for i in range(300)] + [None]
+    found = count_below(spark.createDataFrame([(v,) for v in values], "v int"), "v", "below", ranges).collect()
+    assert {r.v: r.below for r in found} == {v: sum(w < v for w in values[:-1]) for v in values[:-1]}
