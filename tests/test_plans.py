@@ -6,6 +6,7 @@ from goldleaf import jobs
 from goldleaf.operators import count_below
 from goldleaf.plans.silver import SilverTables
 from goldleaf.sources.raw import RawTables
+from tests.fixtures import write_extracts
 
 
 def plan(df) -> str:
@@ -132,3 +133,9 @@ def test_smaller_values_are_counted_over_ranges(spark, ranges):
     values = [i * i % 97 for i in range(300)] + [None]
     found = count_below(spark.createDataFrame([(v,) for v in values], "v int"), "v", "below", ranges).collect()
     assert {r.v: r.below for r in found} == {v: sum(w < v for w in values[:-1]) for v in values[:-1]}
+
+
+@pytest.mark.parametrize("name", ["approx_sales_quantiles_by_category"])
+def test_sales_lines_stream_past_hashed_products(spark, scratch, name):
+    text = plan(getattr(jobs, name)(spark, write_extracts(spark, f"{scratch}/{name}")))
+    assert "ShuffledHashJoin" in text and "SortMergeJoin" not in text
