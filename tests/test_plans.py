@@ -135,7 +135,7 @@ def test_smaller_values_are_counted_over_ranges(spark, ranges):
     assert {r.v: r.below for r in found} == {v: sum(w < v for w in values[:-1]) for v in values[:-1]}
 
 
-@pytest.mark.parametrize("name", ["sales_with_product_version", "approx_sales_quantiles_by_category"])
+@pytest.mark.parametrize("name", ["fact_sales", "sales_with_product_version", "approx_sales_quantiles_by_category"])
 def test_sales_lines_stream_past_hashed_products(spark, scratch, name):
     text = plan(getattr(jobs, name)(spark, write_extracts(spark, f"{scratch}/{name}")))
     assert "ShuffledHashJoin" in text and "SortMergeJoin" not in text
