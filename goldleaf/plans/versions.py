@@ -54,18 +54,32 @@ def version_changes(spark: SparkSession, version: int, layers: Layers | None = N
     """Rows of each table in a version, and how many the version before lacks or has in addition.
 
     Rows are compared in all columns but the load stamp, and copies are counted. Both versions are counted in one
-    grouping, so no row is joined with its copies.
+    grouping, so no row is joined with its copies. Only a 128-bit hash of each row is moved for that, and nothing at
+    all where the version before has no rows.
     """
+    layers = layers or Layers.from_session(spark)
+    listed = table_scan(spark, f"{layers.silver}.versions").where((F.col("version") == version - 1) & (F.col("row_count") > 0))
+    filled = {r["table_name"] for r in listed.collect()}
     changes = []
     for name in SOURCE_TABLES:
-        sides = [version_table(spark, name, v, layers).drop(STAMP).withColumn("__change", F.lit(change))
-                 for v, change in ((version, 1), (version - 1, -1))]
-        rows = sides[0].unionAll(sides[1])
-        change = rows.groupBy(*[c for c in rows.columns if c != "__change"]).agg(
-            F.sum("__change").alias("change"), F.count_if(F.col("__change") == 1).alias("n"))
-        changes.append(change.agg(
+        rows = _hashed_rows(version_table(spark, name, version, layers).drop(STAMP), 1)
+        if name in filled:
+            rows = rows.unionAll(_hashed_rows(version_table(spark, name, version - 1, layers).drop(STAMP), -1))
+            # Nearly all rows differ from each other, so they are dealt out before they are counted.
+            rows = rows.repartition("hash_1", "hash_2").groupBy("hash_1", "hash_2").agg(
+                F.sum("change").alias("change"), F.count_if(F.col("change") == 1).alias("n"))
+        else:
+            rows = rows.withColumn("n", F.lit(1))
+        changes.append(rows.agg(
             F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
             F.coalesce(F.sum(F.greatest("change", F.lit(0))), F.lit(0)).alias("rows_added"),
             F.coalesce(F.sum(F.greatest(-F.col("change"), F.lit(0))), F.lit(0)).alias("rows_removed"),
         ).select(F.lit(version).alias("version"), F.lit(name).alias("table_name"), "row_count", "rows_added", "rows_removed"))
     return reduce(DataFrame.unionAll, changes)
+
+
+def _hashed_rows(rows: DataFrame, change: int) -> DataFrame:
+    """Two 64-bit hashes of each row. Hashes pass over NULLs, so these also cover which columns are NULL."""
+    values = [*rows.columns, *[F.col(c).isNull() for c in rows.columns]]
+    return rows.select(F.xxhash64(*values).alias("hash_1"), F.xxhash64(F.lit("second"), *values).alias("hash_2"),
+                       F.lit(change).alias("change"))

@@ -1,6 +1,7 @@
 """Landed files that are read in many splits, and versions of the cleaned tables."""
 
 import os
+import re
 
 import pytest
 
@@ -59,3 +60,16 @@ def test_versions_count_changes_and_survive_failures(spark, scratch):
              for v in (1, 2) for r in versions.version_changes(spark, v, layers).collect()}
     assert found[1, "crm_sales_details"] == (10, 10, 0) and found[2, "crm_sales_details"] == (11, 2, 1)
     assert found[2, "crm_prd_info"] == (7, 0, 0) and len(found) == 12
+
+
+def test_version_changes_move_hashes_only(spark, scratch):
+    layers = create_layers(spark, Layers("bronze_h", "silver_h", "gold_h"), reset=True)
+    for name, place in (("h1", [("A", None), (None, "A")]), ("h2", [(None, "A"), (None, "A"), (None, None)])):
+        tables = {**TABLES, "erp_px_cat_g1v2": [(*row, None, None) for row in place]}
+        versions.refresh_version(spark, RawTables(spark, write_extracts(spark, f"{scratch}/{name}", tables)), layers=layers)
+    first, second = (versions.version_changes(spark, v, layers) for v in (1, 2))
+    found = {r.table_name: (r.row_count, r.rows_added, r.rows_removed) for r in second.collect()}
+    assert found["erp_px_cat_g1v2"] == (3, 2, 1)  # a value in another column makes another row
+    keys = [re.findall(r"hashpartitioning\((\w+?)(?:#\d+L?)?, (\w+?)(?:#\d+L?)?,", df._jdf.queryExecution().executedPlan().toString())
+            for df in (first, second)]
+    assert not keys[0] and set(keys[1]) == {("hash_1", "hash_2")}
