@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from goldleaf.functions import fold
-from goldleaf.operators import valid_version_join
 from goldleaf.plans.silver import SilverTables
 
 
@@ -39,20 +38,23 @@ def products_bought_together(raw_sales: DataFrame) -> DataFrame:
 def gross_margin_by_product(silver: SilverTables) -> DataFrame:
     """Sales, cost and margin per product number, each line costed as of its order date.
 
-    A line has a cost if all versions valid on that date agree on it. Lines are summed up per product and date first, so
-    a hot product joins its versions with one row for each date.
+    A line has a cost if all versions valid on that date agree on it. Each product's distinct periods and costs are
+    gathered in one row and hashed, so the lines stream past them and are neither sorted nor multiplied. They are summed
+    up per product number as written first, which lets adaptive execution split the lines of a hot product.
     """
-    filled = F.col("sls_quantity").isNotNull() & F.col("sls_sales").isNotNull()
-    days = silver.sales.groupBy(fold("sls_prd_key").alias("product_number"), "sls_order_dt").agg(
-        F.count(F.lit(1)).alias("lines"), F.count_if(filled).alias("filled"),
-        F.sum(F.when(filled, F.col("sls_sales"))).alias("sales"), F.sum(F.when(filled, F.col("sls_quantity"))).alias("quantity"))
-    versions = silver.products.select(fold("prd_key").alias("v_key"), "prd_cost", "prd_start_dt", "prd_end_dt")
-    costed = valid_version_join(days, versions, F.col("product_number"), F.col("v_key"), F.col("sls_order_dt"),
-                                F.col("prd_start_dt"), F.col("prd_end_dt"))
-    costed = costed.groupBy(*days.columns).agg(F.min("prd_cost").alias("low"), F.max("prd_cost").alias("high"))
-    known = (F.col("low") == F.col("high")) & (F.col("filled") > 0)
-    return costed.groupBy("product_number").agg(
-        F.sum("lines").alias("lines"), F.coalesce(F.sum(F.when(known, F.col("filled"))), F.lit(0)).alias("costed_lines"),
-        F.sum(F.when(known, F.col("sales"))).alias("sales_amount"),
-        F.sum(F.when(known, F.col("quantity") * F.col("low"))).alias("cost_amount"),
-    ).withColumn("margin", F.col("sales_amount") - F.col("cost_amount"))
+    periods = silver.products.where("prd_key is not null").groupBy(fold("prd_key").alias("v_key")).agg(
+        F.collect_set(F.struct("prd_start_dt", "prd_end_dt", "prd_cost")).alias("periods"))
+    lines = silver.sales.select("sls_prd_key", "sls_order_dt", "sls_quantity", "sls_sales")
+    date = F.col("sls_order_dt")
+    valid = F.filter("periods", lambda p: (p.prd_start_dt <= date) & (p.prd_end_dt.isNull() | (date < p.prd_end_dt)))
+    costed = lines.join(periods.hint("shuffle_hash"), fold("sls_prd_key") == F.col("v_key"), "left").select(
+        "sls_prd_key", "sls_sales", F.col("sls_quantity").cast("bigint").alias("quantity"), valid["prd_cost"].alias("costs"))
+    costed = costed.withColumn("cost", F.when(F.array_min("costs") == F.array_max("costs"), F.array_min("costs")))
+    known = F.col("cost").isNotNull() & F.col("quantity").isNotNull() & F.col("sls_sales").isNotNull()
+    written = costed.groupBy("sls_prd_key").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(known).alias("costed_lines"),
+        F.sum(F.when(known, F.col("sls_sales"))).alias("sales_amount"),
+        F.sum(F.when(known, F.col("quantity") * F.col("cost"))).alias("cost_amount"))
+    sums = [F.sum(c).alias(c) for c in ("lines", "costed_lines", "sales_amount", "cost_amount")]
+    return written.groupBy(fold("sls_prd_key").alias("product_number")).agg(*sums).withColumn(
+        "margin", F.col("sales_amount") - F.col("cost_amount"))

@@ -139,3 +139,9 @@ def test_smaller_values_are_counted_over_ranges(spark, ranges):
 def test_sales_lines_stream_past_hashed_products(spark, scratch, name):
     text = plan(getattr(jobs, name)(spark, write_extracts(spark, f"{scratch}/{name}")))
     assert "ShuffledHashJoin" in text and "SortMergeJoin" not in text
+
+
+@pytest.mark.parametrize("name", ["gross_margin_by_product"])
+def test_lines_and_pairs_are_not_sorted_for_joins(spark, data_dir, name):
+    text = plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+    assert "ShuffledHashJoin" in text
