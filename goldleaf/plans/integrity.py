@@ -101,9 +101,12 @@ def fact_product_fanout(silver: SilverTables, gold: GoldTables) -> DataFrame:
 
 
 def duplicate_sales_lines(raw_sales: DataFrame) -> DataFrame:
-    """Raw sales lines identical in all nine columns that arrived more than once."""
+    """Raw sales lines identical in all nine columns that arrived more than once.
+
+    Nearly all lines differ, so counting them where they are read would only fill memory; they are dealt out first.
+    """
     cols = raw_sales.columns
-    return (raw_sales.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+    return (raw_sales.repartition(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
             .where(F.col("n") > 1).select(*cols, "n"))
 
 

@@ -145,3 +145,8 @@ def test_sales_lines_stream_past_hashed_products(spark, scratch, name):
 def test_lines_and_pairs_are_not_sorted_for_joins(spark, data_dir, name):
     text = plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
     assert "ShuffledHashJoin" in text
+
+
+def test_sales_lines_are_dealt_out_before_copies_are_counted(spark, data_dir):
+    text = plan(jobs.duplicate_sales_lines(spark, f"{data_dir}/sf0.001"))
+    assert text.rfind("HashAggregate") < text.rfind("Exchange hashpartitioning")
