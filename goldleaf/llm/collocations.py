@@ -2,16 +2,17 @@
 
 Texts are cut into words once and kept as blocks of word numbers. A phrase can
 only be frequent if the phrases within it are, so the search goes from short to
-long. Words are counted first, then pairs of frequent words. Where a frequent
-pair begins, a pointer to the next four words (a suffix of its piece of text) is
-sent to the task that its two leading words name. There a three-way quicksort
-goes from word to word: what equals the pivot has its size counted and is sorted
-by the next word, and parts that are too small to hold a frequent phrase are
-left as they are.
+long. Words are counted first. Nearly all pairs and triples of words are rare, so
+of these only 32 bits of a hash are sent and counted, packed, to learn which may be
+frequent. Where such a pair begins, a pointer to as many of the next four words (a
+suffix of its piece of text) as may be frequent together is sent to the task that
+its two leading words name. There a three-way quicksort goes from word to word: what
+equals the pivot has its size counted and is sorted by the next word, and parts that
+are too small to hold a frequent phrase are left as they are.
 
 Everything is counted for each language by itself; a null language is ``und``.
-Words are known by a 64-bit hash that includes the language. Two filters of fixed
-size tell which words and pairs may be frequent; what they let through by mistake
+Words are known by a 64-bit hash that includes the language. Filters of fixed size
+tell which words, pairs and triples may be frequent; what they let through by mistake
 is counted like the rest and then dropped.
 """
 
@@ -34,6 +35,8 @@ MOST = 2000
 BLOCK_BYTES = 2_000_000
 # Rows that the quicksort gets at once, unless one pair of leading words has more.
 SORT_ROWS = 200_000
+# Hashes of phrases are counted in parts of about as many words of text.
+PART_WORDS = 2_000_000
 FILTER_BITS = 26
 # What Spark's bitmap functions put into one bitmap.
 BITMAP_BITS = 32768
@@ -43,7 +46,7 @@ PIECE_END = b"."
 LETTERS = bytes.maketrans(b",;:!?\n\x0b\x0c\r\tABCDEFGHIJKLMNOPQRSTUVWXYZ", b"......... abcdefghijklmnopqrstuvwxyz")
 
 WORD = pa.struct([("hash", pa.int64()), ("word", pa.binary()), ("n", pa.int64())])
-BLOCK_DDL = ("lang string, n_words long, places binary, hashes binary, words array<struct<hash: long, word: binary, n: long>>")
+BLOCK_DDL = "lang string, n_words long, places binary, words array<struct<hash: long, word: binary, n: long>>"
 WORDS = [f"w{i + 1}" for i in range(LONGEST)]
 
 
@@ -66,13 +69,12 @@ def _block(lang: str, texts: list[bytes]) -> pa.RecordBatch:
             number[i] = -1
     places = number[encoded.indices.to_numpy()]
     places = places[places >= 0]
-    hashes = np.array([0] + [xxhash.xxh3_64_intdigest(word, seed) or 1 for word in words], np.uint64)
-    counts = np.bincount(places, minlength=len(hashes))
-    listed = pa.StructArray.from_arrays([pa.array(hashes[1:].view(np.int64)), pa.array(words, pa.binary()), pa.array(counts[1:])],
-                                        fields=list(WORD))
+    hashes = np.array([xxhash.xxh3_64_intdigest(word, seed) or 1 for word in words], np.uint64)
+    counts = np.bincount(places, minlength=len(words) + 1)[1:]
+    listed = pa.StructArray.from_arrays([pa.array(hashes.view(np.int64)), pa.array(words, pa.binary()), pa.array(counts)], fields=list(WORD))
     return pa.RecordBatch.from_arrays([
-        pa.array([lang]), pa.array([counts[1:].sum()], pa.int64()), pa.array([places.tobytes()]), pa.array([hashes.tobytes()]),
-        pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), listed)], names=["lang", "n_words", "places", "hashes", "words"])
+        pa.array([lang]), pa.array([counts.sum()], pa.int64()), pa.array([places.tobytes()]),
+        pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), listed)], names=["lang", "n_words", "places", "words"])
 
 
 def _blocks(batches) -> Iterator[pa.RecordBatch]:
@@ -114,45 +116,74 @@ class HashFilter:
         return (self.bits.value[part, bit >> 3] >> (bit & 7) & 1).astype(bool)
 
 
-def _pairs(blocks: DataFrame, frequent: HashFilter) -> DataFrame:
-    """How often each pair of words that may be frequent stands together, block by block."""
-    def count(batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for places, hashes in zip(batch.column(0), batch.column(1)):
-                places, hashes = np.frombuffer(places.as_buffer(), np.int32), np.frombuffer(hashes.as_buffer(), np.uint64)
-                kept = frequent.has(hashes)
-                kept[0] = False
-                at = np.flatnonzero(kept[places[:-1]] & kept[places[1:]])
-                pairs, n = np.unique(places[at].astype(np.int64) << 32 | places[at + 1], return_counts=True)
-                first, second = hashes[pairs >> 32], hashes[pairs & 0xFFFFFFFF]
-                yield pa.record_batch([pa.array(x.view(np.int64)) for x in (_mixed(first, second), first, second, n)],
-                                      names=["pair", "w1", "w2", "n"])
+def _numbered(blocks: DataFrame) -> DataFrame:
+    return blocks.select("places", F.col("words.hash").alias("hashes"))
+
+
+def _texts(batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places of each block, and the hashes that they number; number 0 ends a piece."""
+    for batch in batches:
+        for places, hashes in zip(batch.column(0), batch.column(1)):
+            yield np.frombuffer(places.as_buffer(), np.int32), np.append(0, hashes.values.to_numpy()).view(np.uint64)
 
-    return blocks.select("places", "hashes").mapInArrow(count, "pair long, w1 long, w2 long, n long")
 
+def _begins(places: np.ndarray, hashes: np.ndarray, filters: list[HashFilter]) -> tuple[list[np.ndarray], np.ndarray]:
+    """Where phrases begin that may be frequent by their parts: of one word, of two, and so on to one more than ``filters``.
+
+    Also the hashes of the longest ones, at the places where they begin.
+    """
+    words = np.append(hashes[places], np.zeros(len(filters), np.uint64))
+    begins, phrases = [places > 0], words[:len(places)]
+    for size, frequent in enumerate(filters, 1):
+        at = np.flatnonzero(begins[-1])
+        begins[-1][at] = frequent.has(phrases[at])
+        begins.append(np.append(begins[-1][:-1] & begins[-1][1:], False))
+        phrases = _mixed(phrases, words[size:size + len(places)])
+    return begins, phrases
 
-def _suffixes(blocks: DataFrame, frequent: HashFilter) -> DataFrame:
-    """The words from each place on where three or more may make a frequent phrase, with the count of equal ones in a block."""
+
+def _frequent_hashes(blocks: DataFrame, filters: list[HashFilter], n_parts: int, least: int) -> DataFrame:
+    """Hashes of phrases of one word more than ``filters`` that may be frequent: none is missing, few are there by mistake.
+
+    Each block deals its hashes out to parts and sends their upper halves as one packed row for each part.
+    """
+    def deal(batches) -> Iterator[pa.RecordBatch]:
+        for places, hashes in _texts(batches):
+            begins, phrases = _begins(places, hashes, filters)
+            found, n = np.unique(phrases[begins[-1]], return_counts=True)
+            found = np.repeat(found, np.minimum(n, least))  # more make no difference
+            part = (found % np.uint64(n_parts)).astype(np.int32)
+            order = np.argsort(part, kind="stable")
+            ends = (4 * np.searchsorted(part[order], np.arange(n_parts + 1))).astype(np.int32)
+            halves = (found[order] >> np.uint64(32)).astype(np.uint32)
+            packed = pa.Array.from_buffers(pa.binary(), n_parts, [None, pa.py_buffer(ends), pa.py_buffer(halves)])
+            rows = pa.record_batch([pa.array(np.arange(n_parts, dtype=np.int32)), packed], names=["part", "halves"])
+            yield rows.filter(pa.array(np.diff(ends) > 0))
+
+    def count(part: pa.Table) -> pa.Table:
+        halves, n = np.unique(np.frombuffer(b"".join(part["halves"].to_pylist()), np.uint32), return_counts=True)
+        return pa.table({"hash": (halves[n >= least].astype(np.uint64) << np.uint64(32)).view(np.int64)})
+
+    return _numbered(blocks).mapInArrow(deal, "part int, halves binary").groupBy("part").applyInArrow(count, "hash long")
+
+
+def _suffixes(blocks: DataFrame, filters: list[HashFilter]) -> DataFrame:
+    """The words from each place on, as far as they may make a frequent phrase, with the count of equal ones in a block."""
     def point(batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for places, hashes in zip(batch.column(0), batch.column(1)):
-                places, hashes = np.frombuffer(places.as_buffer(), np.int32), np.frombuffer(hashes.as_buffer(), np.uint64)
-                words = np.append(hashes[places], np.zeros(LONGEST, np.uint64))
-                inside = np.append(places > 0, np.zeros(LONGEST, bool))
-                linked = np.append(inside[:-1] & inside[1:] & frequent.has(_mixed(words[:-1], words[1:])), False)
-                at = np.flatnonzero(linked[:-1] & linked[1:])
-                fourth = linked[np.minimum(at + 2, len(linked) - 1)]
-                numbers = np.append(places, np.zeros(LONGEST, np.int32)).astype(np.int64)
-                keys = np.stack([numbers[at] << 32 | numbers[at + 1], numbers[at + 2] << 32 | np.where(fourth, numbers[at + 3], 0)], 1)
-                order = np.lexsort((keys[:, 1], keys[:, 0]))
-                keys = keys[order]
-                new = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(1))[:len(keys)])
-                n, keys = np.diff(np.append(new, len(keys))), keys[new]
-                parts = [hashes[k] for k in (keys[:, 0] >> 32, keys[:, 0] & 0xFFFFFFFF, keys[:, 1] >> 32, keys[:, 1] & 0xFFFFFFFF)]
-                yield pa.record_batch([pa.array(x.view(np.int64)) for x in (_mixed(parts[0], parts[1]), *parts, n)],
-                                      names=["pair", *WORDS, "n"])
-
-    return blocks.select("places", "hashes").mapInArrow(point, "pair long, w1 long, w2 long, w3 long, w4 long, n long")
+        for places, hashes in _texts(batches):
+            (_, pair, third, fourth), _ = _begins(places, hashes, filters)
+            at = np.flatnonzero(pair)
+            numbers = np.append(places, np.zeros(LONGEST, np.int32)).astype(np.int64)
+            keys = np.stack([numbers[at] << 32 | numbers[at + 1],
+                             np.where(third[at], numbers[at + 2], 0) << 32 | np.where(fourth[at], numbers[at + 3], 0)], 1)
+            order = np.lexsort((keys[:, 1], keys[:, 0]))
+            keys = keys[order]
+            new = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(1))[:len(keys)])
+            n, keys = np.diff(np.append(new, len(keys))), keys[new]
+            parts = [hashes[k] for k in (keys[:, 0] >> 32, keys[:, 0] & 0xFFFFFFFF, keys[:, 1] >> 32, keys[:, 1] & 0xFFFFFFFF)]
+            yield pa.record_batch([pa.array(x.view(np.int64)) for x in (*parts, n)], names=[*WORDS, "n"])
+
+    return _numbered(blocks).mapInArrow(point, ", ".join(f"{w} long" for w in [*WORDS, "n"]))
 
 
 def sorted_phrases(words: np.ndarray, counts: np.ndarray, least: int) -> list[tuple[int, int, int]]:
@@ -180,14 +211,14 @@ def sorted_phrases(words: np.ndarray, counts: np.ndarray, least: int) -> list[tu
     return found
 
 
-def _longer_phrases(suffixes: DataFrame, least: int) -> DataFrame:
-    """All frequent phrases of three words or more with their counts."""
+def _frequent_phrases(suffixes: DataFrame, least: int) -> DataFrame:
+    """All frequent phrases of two words or more with their counts."""
     def sort(batches) -> Iterator[pa.RecordBatch]:
         def done(parts: list[np.ndarray]) -> pa.RecordBatch:
             rows = np.concatenate(parts)
-            found = [x for x in sorted_phrases(rows[:, 1:-1], rows[:, -1], least) if x[1] > 2]
+            found = [x for x in sorted_phrases(rows[:, :-1], rows[:, -1], least) if x[1] > 1]
             at, length, n = (np.array(x, np.int64) for x in (zip(*found) if found else ([], [], [])))
-            phrases = np.where(np.arange(LONGEST) < length[:, None], rows[at, 1:-1], 0)
+            phrases = np.where(np.arange(LONGEST) < length[:, None], rows[at, :-1], 0)
             return pa.record_batch([*(pa.array(phrases[:, i]) for i in range(LONGEST)), pa.array(n)], names=[*WORDS, "n"])
 
         parts, size = [], 0
@@ -197,8 +228,9 @@ def _longer_phrases(suffixes: DataFrame, least: int) -> DataFrame:
             rows = np.stack([column.to_numpy() for column in batch.columns], 1)
             # Rows of a pair of leading words stay together.
             if size >= SORT_ROWS:
-                cut = int(np.argmax(rows[:, 0] != parts[-1][-1, 0])) if rows[-1, 0] != parts[-1][-1, 0] else None
-                if cut is not None:
+                other = (rows[:, :2] != parts[-1][-1, :2]).any(1)
+                if other[-1]:
+                    cut = int(np.argmax(other))
                     yield done([*parts, rows[:cut]])
                     rows, parts, size = rows[cut:], [], 0
             parts.append(rows)
@@ -207,8 +239,8 @@ def _longer_phrases(suffixes: DataFrame, least: int) -> DataFrame:
             yield done(parts)
 
     # Equal suffixes of different blocks meet first, so that a hot pair of words sends each of its suffixes once.
-    once = suffixes.groupBy("pair", *WORDS).agg(F.sum("n").alias("n"))
-    routed = once.repartition("pair").sortWithinPartitions("pair")
+    once = suffixes.groupBy(*WORDS).agg(F.sum("n").alias("n"))
+    routed = once.repartition("w1", "w2").sortWithinPartitions("w1", "w2")
     return routed.mapInArrow(sort, ", ".join(f"{w} long" for w in [*WORDS, "n"]))
 
 
@@ -259,11 +291,12 @@ def find_collocations(docs: DataFrame, least: int = LEAST, most: int = MOST) ->
         blocks = stored(texts.mapInArrow(_blocks, BLOCK_DDL), "word-blocks")
         counted = blocks.select("lang", F.inline("words")).groupBy("lang", "hash", "word").agg(F.sum("n").alias("n"))
         words = stored(counted.where(F.col("n") >= least), "frequent-words")
-        pairs = _pairs(blocks, HashFilter(words, "hash")).groupBy("pair", "w1", "w2").agg(F.sum("n").alias("n"))
-        pairs = stored(pairs.where(F.col("n") >= least), "frequent-pairs")
-        longer = _longer_phrases(_suffixes(blocks, HashFilter(pairs, "pair")), least)
-        none = F.lit(0).cast("long")
-        phrases = pairs.select("w1", "w2", none.alias("w3"), none.alias("w4"), "n").unionByName(longer)
+        total = blocks.agg(F.coalesce(F.sum("n_words"), F.lit(0))).first()[0]
+        n_parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) + total // PART_WORDS
+        filters = [HashFilter(words, "hash")]
+        for _ in range(2, LONGEST):
+            filters.append(HashFilter(_frequent_hashes(blocks, filters, n_parts, least), "hash"))
+        phrases = _frequent_phrases(_suffixes(blocks, filters), least)
         size = F.when(F.col("w3") == 0, 2).when(F.col("w4") == 0, 3).otherwise(4)
         phrases = stored(phrases.select(_key([F.col(w) for w in WORDS]).alias("key"), *WORDS, size.alias("size"), "n"), "frequent-phrases")
     counts = words.select(_key([F.col("hash")]).alias("key"), "n").unionAll(phrases.select("key", "n"))

@@ -62,6 +62,20 @@ def test_matches_plain_counts(spark, monkeypatch, least, most, small):
     assert found == plain_collocations(rows, least, most) and len(found) > 20
 
 
+def test_rare_pairs_of_frequent_words_are_never_sorted(spark):
+    """Frequent words in ever new pairs: of the suffixes only the frequent pair goes to the sort."""
+    draw = random.Random(7)
+    texts = [" ".join(f"w{draw.randrange(300)}" for _ in range(200)) + " . so called" for _ in range(100)]
+    docs = spark.createDataFrame([("en", text.encode()) for text in texts], "lang string, text binary")
+    blocks = docs.coalesce(1).mapInArrow(collocations._blocks, collocations.BLOCK_DDL).cache()
+    words = blocks.selectExpr("inline(words)").where("n >= 30")
+    filters = [collocations.HashFilter(words, "hash")]
+    filters += [collocations.HashFilter(collocations._frequent_hashes(blocks, filters, 5, 30), "hash")]
+    filters += [collocations.HashFilter(collocations._frequent_hashes(blocks, filters, 5, 30), "hash")]
+    suffixes = collocations._suffixes(blocks, filters).collect()
+    assert words.count() == 302 and [(r.w3, r.w4, r.n) for r in suffixes] == [(0, 0, 100)]
+
+
 def test_quicksort_counts_every_frequent_beginning():
     draw = np.random.default_rng(5)
     words = draw.integers(1, 5, (3000, 4)) * (np.arange(4) < draw.integers(1, 5, (3000, 1)))
