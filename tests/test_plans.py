@@ -141,6 +141,11 @@ def test_sales_lines_stream_past_hashed_products(spark, scratch, name):
     assert "ShuffledHashJoin" in text and "SortMergeJoin" not in text
 
 
+def test_customers_stream_past_hashed_demographics_and_locations(spark, scratch):
+    text = plan(jobs.dim_customers(spark, write_extracts(spark, f"{scratch}/hashed_customers")))
+    assert text.count("ShuffledHashJoin") >= 2 and "SortMergeJoin" not in text
+
+
 @pytest.mark.parametrize("name", ["gross_margin_by_product"])
 def test_lines_and_pairs_are_not_sorted_for_joins(spark, data_dir, name):
     text = plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
