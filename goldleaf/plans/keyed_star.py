@@ -47,6 +47,19 @@ def _with_key(rows: DataFrame, keys: DataFrame, value: Column, name: str) -> Dat
     return rows.join(renamed, value == F.col("__value"), "left").drop("__value")
 
 
+def keyed_fact(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Cleaned sales lines with the keys (``value``, ``sk``) of their product and customer.
+
+    Customers outgrow a broadcast long before products do, so lines meet them first: what is shuffled then carries no
+    product key yet.
+    """
+    fact = _with_key(sales, customers, F.col("sls_cust_id"), "customer_sk")
+    return _with_key(fact, products, fold("sls_prd_key"), "product_sk").select(
+        F.col("sls_ord_num").alias("order_number"), F.col("sls_prd_key").alias("product_number"),
+        F.col("sls_cust_id").alias("customer_id"), "product_sk", "customer_sk", F.col("sls_order_dt").alias("order_date"),
+        F.col("sls_quantity").alias("quantity"), F.col("sls_sales").alias("sales_amount"))
+
+
 def refresh_keyed_star(silver: SilverTables, layers: Layers | None = None) -> DataFrame:
     """Refresh both dimensions, with keys, and the fact; return the stored fact.
 
@@ -66,11 +79,6 @@ def refresh_keyed_star(silver: SilverTables, layers: Layers | None = None) -> Da
         ddl = f"{GOLD_DDL[view]}, {name}_sk BIGINT"
         full_refresh(_with_key(rows, keys, value, f"{name}_sk"), f"{layers.gold}.{name}_dimension", ddl)
         current[name] = table_scan(spark, f"{layers.gold}.{name}_dimension").where(f"{name}_sk is not null").select(
-            value.alias("value"), F.col(f"{name}_sk").alias("sk")).distinct()
-    fact = _with_key(silver.sales, current["product"], fold("sls_prd_key"), "product_sk")
-    fact = _with_key(fact, current["customer"], F.col("sls_cust_id"), "customer_sk").select(
-        F.col("sls_ord_num").alias("order_number"), F.col("sls_prd_key").alias("product_number"),
-        F.col("sls_cust_id").alias("customer_id"), "product_sk", "customer_sk", F.col("sls_order_dt").alias("order_date"),
-        F.col("sls_quantity").alias("quantity"), F.col("sls_sales").alias("sales_amount"))
-    full_refresh(fact, f"{layers.gold}.sales_fact", FACT_DDL)
+            value.alias("value"), F.col(f"{name}_sk").alias("sk")).groupBy("value").agg(F.max("sk").alias("sk"))  # repeats share one key
+    full_refresh(keyed_fact(silver.sales, current["product"], current["customer"]), f"{layers.gold}.sales_fact", FACT_DDL)
     return table_scan(spark, f"{layers.gold}.sales_fact")

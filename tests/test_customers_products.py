@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from goldleaf import jobs
 from goldleaf.operators import count_below
-from goldleaf.plans.keyed_star import refresh_keyed_star
+from goldleaf.plans.keyed_star import keyed_fact, refresh_keyed_star
 from goldleaf.plans.silver import SilverTables
 from goldleaf.settings import Layers
 from goldleaf.sources import create_layers, table_scan
@@ -128,3 +128,11 @@ def test_keys_last_over_refreshes(spark, scratch):
     assert found["SO07"].customer_sk is None and found["SO07"].product_sk is None
     dimension = table_scan(spark, "gold_k.product_dimension")
     assert dimension.where(F.col("product_sk").isNull() & F.col("product_key").isNotNull()).isEmpty()
+
+
+def test_lines_meet_customers_before_they_carry_product_keys(spark, scratch):
+    sales = SilverTables(RawTables(spark, write_extracts(spark, f"{scratch}/star"))).sales
+    products, customers = spark.range(9).selectExpr("string(id) value", "id sk"), spark.range(9).selectExpr("id value", "id sk")
+    plan = keyed_fact(sales, products, customers)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join LeftOuter" in line]  # the last join stands first
+    assert ["sls_cust_id" in join for join in joins] == [False, True] and "sls_prd_key" in joins[0]
